@@ -33,7 +33,7 @@ def sql_file(name: str) -> str:
     return resources.files("loglens").joinpath(rel).read_text(encoding="utf-8")
 
 
-def _over(sql: str, table: str, source_sql: str) -> str:
+def over_source(sql: str, table: str, source_sql: str) -> str:
     """``sql`` with every read of ``table`` replaced by ``source_sql``."""
     return sql.replace(f"FROM {table}", f"FROM ({source_sql}) AS {table}")
 
@@ -41,7 +41,7 @@ def _over(sql: str, table: str, source_sql: str) -> str:
 def _nested_report(daily_sql: str, logs_sql: str | None = None) -> str:
     total = "SELECT count(DISTINCT user_id) FROM log_records"
     if logs_sql is not None:
-        total = _over(total, "log_records", logs_sql)
+        total = over_source(total, "log_records", logs_sql)
     return (
         f"SELECT CAST(({total}) AS BIGINT) AS total_users, "
         "coalesce((SELECT list(struct_pack(date := date, "
@@ -56,7 +56,7 @@ def reference_sql(name: str) -> str:
     if name in _FILES:
         return sql_file(name)
     if name == "app_events_daily_stats":
-        return _over(sql_file("daily_stats"), "log_records", sql_file("add_session_markers"))
+        return over_source(sql_file("daily_stats"), "log_records", sql_file("add_session_markers"))
     if name == "analytics_report":
         return _nested_report(sql_file("daily_stats"))
     if name == "analytics_report_positional":
@@ -70,7 +70,7 @@ def reference_sql(name: str) -> str:
         )
     if name == "log_messages_report":
         logs = sql_file("load_log_messages")
-        return _nested_report(_over(sql_file("daily_stats"), "log_records", logs), logs)
+        return _nested_report(over_source(sql_file("daily_stats"), "log_records", logs), logs)
     raise KeyError(name)
 
 
