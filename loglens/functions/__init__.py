@@ -7,11 +7,13 @@ from loglens.functions.columns import (
     seconds_between,
     utc_date,
 )
-from loglens.functions.json_codec import decode_payload, encode_record
+from loglens.functions.json_codec import encode_record, parse_payload, record_fields, rejection_reason
 
 __all__ = [
-    "decode_payload",
     "encode_record",
+    "parse_payload",
+    "record_fields",
+    "rejection_reason",
     "floor_div",
     "is_marker",
     "is_signup",

@@ -68,14 +68,22 @@ _AS_TEXT = _schema(T.StringType(), with_text=False)
 _AS_NUMBER = _schema(T.DoubleType(), with_text=False)
 
 
-def decode_payload(payload) -> Column:
-    """Decode one payload into ``struct<nine log fields, reason>``.
+def parse_payload(payload) -> Column:
+    """The one JSON parse most payloads need: the full record with
+    ``event_time`` as a 64-bit integer, plus the corrupt-record flag."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    return F.from_json(p, _TYPED, _READ_OPTIONS)
+
 
-    ``reason`` is null for an accepted payload; otherwise the record fields
-    are null and ``reason`` says why it was rejected.
+def rejection_reason(payload, parsed) -> Column:
+    """Why a payload is rejected, or null when it is accepted.
+
+    ``parsed`` is the column made by :func:`parse_payload`.  The two extra
+    parses sit in branches that only payloads whose first parse failed
+    reach.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    typed = F.from_json(p, _TYPED, _READ_OPTIONS)
+    typed = F.col(parsed) if isinstance(parsed, str) else parsed
     as_text = F.from_json(p, _AS_TEXT, _READ_OPTIONS)
     as_number = F.from_json(p, _AS_NUMBER, _READ_OPTIONS)
 
@@ -84,8 +92,7 @@ def decode_payload(payload) -> Column:
     framed = trimmed.startswith("{") & trimmed.endswith("}")
     seconds = typed["event_time"]
     text = as_text["event_time"]
-
-    reason = (
+    return (
         F.when(typed.isNull() | ~framed, F.lit(MALFORMED_JSON))
         .when(
             typed[_CORRUPT].isNull(),
@@ -101,15 +108,17 @@ def decode_payload(payload) -> Column:
         )
         .otherwise(F.lit(BAD_FIELD_TYPE))
     )
-    accepted = reason.isNull()
+
+
+def record_fields(parsed, reason) -> list[Column]:
+    """The nine record columns of an accepted payload (null when rejected)."""
+    typed = F.col(parsed) if isinstance(parsed, str) else parsed
+    accepted = (F.col(reason) if isinstance(reason, str) else reason).isNull()
     fields = []
     for name in LOG_COLUMNS:
-        if name == "event_time":
-            value = F.timestamp_seconds(seconds)
-        else:
-            value = typed[name]
+        value = F.timestamp_seconds(typed["event_time"]) if name == "event_time" else typed[name]
         fields.append(F.when(accepted, value).alias(name))
-    return F.struct(*fields, reason.alias("reason"))
+    return fields
 
 
 def encode_record(prefix: str = "") -> Column:
@@ -133,6 +142,8 @@ __all__ = [
     "MALFORMED_JSON",
     "MISSING_EVENT_TIME",
     "TEXT_COLUMNS",
-    "decode_payload",
+    "parse_payload",
+    "record_fields",
+    "rejection_reason",
     "encode_record",
 ]

@@ -195,11 +195,6 @@ def log_messages_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = new_workspace(spark, "log-messages-report")
     decoded = msg.decode_messages(log_messages(spark, tables_dir))
-    (
-        decoded.where("reason IS NOT NULL")
-        .select("message_id", "publish_time", "payload", "reason")
-        .write.mode("append")
-        .parquet(f"{ws}/quarantine")
-    )
+    msg.rejected_messages(decoded).write.mode("append").parquet(f"{ws}/quarantine")
     accepted = msg.accepted_records(decoded)
     return report.analytics_report(accepted)

@@ -1,12 +1,12 @@
 """Batch refresh of a stored daily statistics table with new messages."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.daily import daily_stats
 from loglens.plans.incremental import read_daily_table, upsert_batch
 from loglens.schema import DAILY_STATS_SCHEMA
-from loglens.sources.messages import decode_messages
+from loglens.sources.messages import accepted_messages, decode_messages, rejected_messages
 
 
 def refresh_daily_stats(
@@ -26,13 +26,8 @@ def refresh_daily_stats(
     again gives the same tables.  Returns the stored table afterwards.
     """
     decoded = decode_messages(new_messages).persist(StorageLevel.MEMORY_AND_DISK)
-    (
-        decoded.where(F.col("reason").isNotNull())
-        .select("message_id", "publish_time", "payload", "reason")
-        .write.mode("overwrite")
-        .parquet(f"{quarantine}/load_id={load_id}")
-    )
-    accepted = decoded.where(F.col("reason").isNull())
+    rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/load_id={load_id}")
+    accepted = accepted_messages(decoded)
     try:
         upsert_batch(spark, accepted, load_id, log_table, [(daily_stats, stats_table)])
     finally:

@@ -6,13 +6,13 @@ exactly one reason, so loaded plus rejected always equals the input.
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loglens.functions.json_codec import decode_payload, encode_record
+from loglens.functions.json_codec import encode_record, parse_payload, record_fields, rejection_reason
 from loglens.schema import LOG_COLUMNS, MESSAGE_SCHEMA
 from loglens.sources.tables import with_event_date, write_log_table
 
-_DECODED = "_decoded"
+_PARSED = "_parsed"
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -24,15 +24,38 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages plus their decoded record and rejection reason.
 
     Columns: message_id, publish_time, payload, the nine record fields
-    (null when rejected) and ``reason`` (null when accepted).
+    (null when rejected) and ``reason`` (null when accepted).  Parsing,
+    judging and projecting are three stacked projections, so each payload
+    is parsed once and every field reads the parsed struct.
     """
-    decoded = messages.select("message_id", "publish_time", "payload", decode_payload("payload").alias(_DECODED))
-    return decoded.select(
-        "message_id",
-        "publish_time",
-        "payload",
-        *[F.col(f"{_DECODED}.{c}").alias(c) for c in LOG_COLUMNS],
-        F.col(f"{_DECODED}.reason").alias("reason"),
+    parsed = messages.select("message_id", "publish_time", "payload", parse_payload("payload").alias(_PARSED))
+    judged = parsed.select("*", rejection_reason("payload", _PARSED).alias("reason"))
+    return judged.select(
+        "message_id", "publish_time", "payload", *record_fields(_PARSED, "reason"), "reason"
+    )
+
+
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` for which ``condition`` (over its columns) is true.
+
+    A plain ``where`` on a decoded column is pushed below the projection
+    that parses the payload, which then parses it again inside the
+    predicate.  Selecting rows through a generator keeps the predicate on
+    the computed columns, so every payload is parsed exactly once.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", keep.alias("_keep")).drop("_keep")
+
+
+def accepted_messages(decoded: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`decode_messages`."""
+    return rows_where(decoded, F.col("reason").isNull())
+
+
+def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`decode_messages` as quarantine rows."""
+    return rows_where(decoded, F.col("reason").isNotNull()).select(
+        "message_id", "publish_time", "payload", "reason"
     )
 
 
@@ -41,25 +64,17 @@ def parse_log_messages(messages: DataFrame) -> DataFrame:
 
     Redelivered messages give repeated rows; nothing is deduplicated.
     """
-    return (
-        decode_messages(messages)
-        .where(F.col("reason").isNull())
-        .select("message_id", "publish_time", *LOG_COLUMNS)
-    )
+    return accepted_messages(decode_messages(messages)).select("message_id", "publish_time", *LOG_COLUMNS)
 
 
 def rejected_log_messages(messages: DataFrame) -> DataFrame:
     """Every message that cannot be loaded, unchanged, with the reason."""
-    return (
-        decode_messages(messages)
-        .where(F.col("reason").isNotNull())
-        .select("message_id", "publish_time", "payload", "reason")
-    )
+    return rejected_messages(decode_messages(messages))
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:
     """Accepted rows of :func:`decode_messages` as log-table rows with ``date``."""
-    return with_event_date(decoded.where(F.col("reason").isNull()).select(*LOG_COLUMNS))
+    return with_event_date(accepted_messages(decoded).select(*LOG_COLUMNS))
 
 
 def load_log_messages(messages: DataFrame, log_table: str, quarantine: str) -> None:
@@ -73,12 +88,7 @@ def load_log_messages(messages: DataFrame, log_table: str, quarantine: str) -> N
     decoded = decode_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_log_table(accepted_records(decoded), log_table, mode="append")
-        (
-            decoded.where(F.col("reason").isNotNull())
-            .select("message_id", "publish_time", "payload", "reason")
-            .write.mode("append")
-            .parquet(quarantine)
-        )
+        rejected_messages(decoded).write.mode("append").parquet(quarantine)
     finally:
         decoded.unpersist()
 

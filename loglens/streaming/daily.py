@@ -23,7 +23,7 @@ from loglens.functions.columns import is_signup
 from loglens.operators.daily import daily_stats
 from loglens.plans.incremental import DerivedTable, upsert_batch
 from loglens.schema import LOG_COLUMNS
-from loglens.sources.messages import decode_messages
+from loglens.sources.messages import accepted_messages, decode_messages, rejected_messages
 from loglens.sources.tables import with_event_date
 
 
@@ -61,13 +61,8 @@ def start_live_daily_stats(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
         try:
-            (
-                decoded.where(F.col("reason").isNotNull())
-                .select("message_id", "publish_time", "payload", "reason")
-                .write.mode("overwrite")
-                .parquet(f"{quarantine}/batch_id={batch_id}")
-            )
-            accepted = decoded.where(F.col("reason").isNull()).select(*LOG_COLUMNS)
+            rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            accepted = accepted_messages(decoded).select(*LOG_COLUMNS)
             upsert_batch(batch.sparkSession, accepted, batch_id, log_table, [(daily_stats, stats_table)])
         finally:
             decoded.unpersist()

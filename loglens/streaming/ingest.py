@@ -8,12 +8,10 @@ and restart neither loses nor repeats a delivery.  No watermark, no
 deduplication: late and repeated messages are kept.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.schema import LOG_COLUMNS
-from loglens.sources.messages import decode_messages
-from loglens.sources.tables import with_event_date
+from loglens.sources.messages import accepted_records, decode_messages, rejected_messages
 
 
 def _trigger(writer, trigger: dict | None):
@@ -22,7 +20,7 @@ def _trigger(writer, trigger: dict | None):
 
 def start_ingest(messages: DataFrame, log_table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start appending accepted messages to the date-partitioned log table."""
-    accepted = with_event_date(decode_messages(messages).where(F.col("reason").isNull()).select(*LOG_COLUMNS))
+    accepted = accepted_records(decode_messages(messages))
     writer = (
         accepted.writeStream.format("parquet")
         .outputMode("append")
@@ -37,11 +35,7 @@ def start_quarantine(
     messages: DataFrame, quarantine: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start writing rejected messages, unchanged, with their reason."""
-    rejected = (
-        decode_messages(messages)
-        .where(F.col("reason").isNotNull())
-        .select("message_id", "publish_time", "payload", "reason")
-    )
+    rejected = rejected_messages(decode_messages(messages))
     writer = (
         rejected.writeStream.format("parquet")
         .outputMode("append")
