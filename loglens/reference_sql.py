@@ -38,7 +38,8 @@ def over_source(sql: str, table: str, source_sql: str) -> str:
     return sql.replace(f"FROM {table}", f"FROM ({source_sql}) AS {table}")
 
 
-def _nested_report(daily_sql: str, logs_sql: str | None = None) -> str:
+def nested_report_sql(daily_sql: str, logs_sql: str | None = None) -> str:
+    """The nested report: total users of ``logs_sql`` (or log_records) and the rows of ``daily_sql``."""
     total = "SELECT count(DISTINCT user_id) FROM log_records"
     if logs_sql is not None:
         total = over_source(total, "log_records", logs_sql)
@@ -58,9 +59,9 @@ def reference_sql(name: str) -> str:
     if name == "app_events_daily_stats":
         return over_source(sql_file("daily_stats"), "log_records", sql_file("add_session_markers"))
     if name == "analytics_report":
-        return _nested_report(sql_file("daily_stats"))
+        return nested_report_sql(sql_file("daily_stats"))
     if name == "analytics_report_positional":
-        return _nested_report(sql_file("daily_stats_positional"))
+        return nested_report_sql(sql_file("daily_stats_positional"))
     if name == "report_json":
         return f"SELECT CAST(to_json(r) AS VARCHAR) AS report FROM ({reference_sql('analytics_report')}) AS r"
     if name == "report_json_positional":
@@ -70,7 +71,7 @@ def reference_sql(name: str) -> str:
         )
     if name == "log_messages_report":
         logs = sql_file("load_log_messages")
-        return _nested_report(over_source(sql_file("daily_stats"), "log_records", logs), logs)
+        return nested_report_sql(over_source(sql_file("daily_stats"), "log_records", logs), logs)
     raise KeyError(name)
 
 
