@@ -191,10 +191,14 @@ def log_messages_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: raw messages to the analytics report.
 
     Rejected messages are written to a quarantine beside the report; the
-    accepted rows are reported on directly from the decode.
+    accepted rows are reported on from the same stored decode.
     """
     ws = new_workspace(spark, "log-messages-report")
     decoded = msg.decode_messages(log_messages(spark, tables_dir))
-    msg.rejected_messages(decoded).write.mode("append").parquet(f"{ws}/quarantine")
-    accepted = msg.accepted_records(decoded)
-    return report.analytics_report(accepted)
+    staged = f"{ws}/decoded"
+    # The decode is written once and both outputs read it, so every payload
+    # is parsed once and the report's lineage starts at a stored table.
+    decoded.write.parquet(staged)
+    stored = spark.read.parquet(staged)
+    msg.rejected_messages(stored).write.mode("append").parquet(f"{ws}/quarantine")
+    return report.analytics_report(msg.accepted_records(stored))
