@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import daily, report, sessions, users
 from loglens.plans.workspace import new_workspace
-from loglens.schema import LOG_SCHEMA, REJECT_SCHEMA
+from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA, REJECT_SCHEMA
 from loglens.sources import messages as msg
 from loglens.sources.tables import read_table, scan_logs
 
@@ -28,8 +28,6 @@ def app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw topic messages."""
-    from loglens.schema import MESSAGE_SCHEMA
-
     return read_table(spark, tables_dir, "log_messages", MESSAGE_SCHEMA)
 
 
@@ -167,6 +165,11 @@ def rejected_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return msg.rejected_log_messages(log_messages(spark, tables_dir))
 
 
+def rejected_messages_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected deliveries per day of publish time and reason."""
+    return msg.rejected_messages_by_day(log_messages(spark, tables_dir))
+
+
 def load_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all messages into a fresh date-partitioned log table and
     quarantine; return the log table."""

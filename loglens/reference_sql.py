@@ -22,6 +22,7 @@ _FILES = {
     "add_session_markers": "operators/app_events_with_markers.sql",
     "parse_log_messages": "sources/parsed_log_messages.sql",
     "rejected_log_messages": "sources/rejected_log_messages.sql",
+    "rejected_messages_by_day": "sources/rejected_messages_by_day.sql",
     "load_log_messages": "sources/loaded_log_messages.sql",
     "encode_log_messages": "sources/encoded_log_messages.sql",
 }

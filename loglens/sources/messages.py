@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loglens.functions.json_codec import encode_record, parse_payload, record_fields, rejection_reason
 from loglens.schema import LOG_COLUMNS, MESSAGE_SCHEMA
+from loglens.functions.columns import utc_date
 from loglens.sources.tables import with_event_date, write_log_table
 
 _PARSED = "_parsed"
@@ -72,6 +73,21 @@ def rejected_log_messages(messages: DataFrame) -> DataFrame:
     return rejected_messages(decode_messages(messages))
 
 
+def rejected_messages_by_day(messages: DataFrame) -> DataFrame:
+    """``date, reason, rejected``: rejected deliveries per UTC day of
+    publish time and reason, newest day first.
+
+    A small table to watch decode failures over time; counting is a
+    grouped aggregate, so the rows themselves never leave the executors.
+    """
+    return (
+        rejected_log_messages(messages)
+        .groupBy(utc_date("publish_time").alias("date"), "reason")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+        .orderBy(F.col("date").desc(), "reason")
+    )
+
+
 def accepted_records(decoded: DataFrame) -> DataFrame:
     """Accepted rows of :func:`decode_messages` as log-table rows with ``date``."""
     return with_event_date(accepted_messages(decoded).select(*LOG_COLUMNS))

@@ -38,17 +38,16 @@ def read_log_stream(
 def read_text_messages(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream of JSON messages stored one per line in text files.
 
-    Columns ``message_id`` (file and line position), ``publish_time`` (the
-    file's modification time) and ``payload``.
+    Columns ``message_id`` (the file and a hash of the line, so equal lines
+    of one file share an id, as copies of one message do), ``publish_time``
+    (the file's modification time) and ``payload``.
     """
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.text(folder)
     return lines.select(
-        F.concat_ws(":", F.col("_metadata.file_path"), F.monotonically_increasing_id().cast("string")).alias(
-            "message_id"
-        ),
+        F.concat_ws(":", F.col("_metadata.file_path"), F.hex(F.xxhash64("value"))).alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),
         F.col("value").alias("payload"),
     )
