@@ -116,8 +116,9 @@ def _ranked(df: DataFrame) -> DataFrame:
 
 
 def daily_stats_positional(logs: DataFrame) -> DataFrame:
-    """The original service's merge: the three daily lists, each newest
-    first, are paired by rank rather than by date.
+    """Compatibility form of the report: the three daily lists, each newest
+    first, are paired by rank rather than by date, as earlier versions of
+    the report service returned them.
 
     Row *i* takes the date and active count of the *i*-th active day, the
     *i*-th mean of days with sessions and the *i*-th count of days with

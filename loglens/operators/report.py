@@ -31,7 +31,8 @@ def nest_report(total: DataFrame, daily: DataFrame) -> DataFrame:
 
 def analytics_report(logs: DataFrame, align: str = "date") -> DataFrame:
     """The nested report.  ``align="date"`` pairs each day with its own
-    metrics; ``align="position"`` reproduces the original rank pairing.
+    metrics; ``align="position"`` pairs the three daily lists by rank, the
+    compatibility form of the report.
 
     Both parts are computed from the same DataFrame, whose file list is
     fixed when it is read, so they describe one state of the table.

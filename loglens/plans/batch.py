@@ -116,7 +116,7 @@ def daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_stats_positional_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day report with the original rank pairing."""
+    """Per-day report with the three daily lists paired by rank."""
     return daily.daily_stats_positional(log_records(spark, tables_dir))
 
 
@@ -131,7 +131,7 @@ def analytics_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analytics_report_positional_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nested report with the original rank pairing."""
+    """The nested report with the daily lists paired by rank."""
     return report.analytics_report(log_records(spark, tables_dir), align="position")
 
 
@@ -148,7 +148,7 @@ def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_json_positional_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original service's JSON response, written as one text file."""
+    """The rank-paired report as one JSON document, written as one text file."""
     return _report_document(spark, tables_dir, "position")
 
 

@@ -48,7 +48,7 @@ BY_DATE = [
     (D(2024, 3, 2), -3, 2, 1),
     (D(2024, 3, 1), 133, 3, 2),
 ]
-# The original service's pairing by rank.
+# The same metrics paired by rank.
 BY_RANK = [
     (D(2024, 3, 4), 60, 1, 0),
     (D(2024, 3, 3), -3, 2, 1),
