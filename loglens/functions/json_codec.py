@@ -23,7 +23,7 @@ few payloads whose first parse failed, to tell the reasons apart.
 from pyspark.sql import Column, functions as F, types as T
 
 from loglens.functions.columns import epoch_seconds
-from loglens.schema import LOG_COLUMNS, MAX_EVENT_SECONDS, TEXT_COLUMNS
+from loglens.schema import LOG_COLUMNS, MAX_EVENT_SECONDS
 
 MALFORMED_JSON = "malformed_json"
 BAD_FIELD_TYPE = "bad_field_type"
@@ -141,7 +141,6 @@ __all__ = [
     "EVENT_TIME_OUT_OF_RANGE",
     "MALFORMED_JSON",
     "MISSING_EVENT_TIME",
-    "TEXT_COLUMNS",
     "parse_payload",
     "record_fields",
     "rejection_reason",
