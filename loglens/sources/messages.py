@@ -93,15 +93,28 @@ def accepted_records(decoded: DataFrame) -> DataFrame:
     return with_event_date(accepted_messages(decoded).select(*LOG_COLUMNS))
 
 
+def decoded_for_outputs(messages: DataFrame) -> DataFrame:
+    """:func:`decode_messages` trimmed to what the log table and the
+    quarantine need: message id, publish time and payload are kept only on
+    rejected rows, so keeping the decode around for two outputs does not
+    keep every raw payload."""
+    rejected = F.col("reason").isNotNull()
+    return decode_messages(messages).select(
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("message_id", "publish_time", "payload")],
+        *LOG_COLUMNS,
+        "reason",
+    )
+
+
 def load_log_messages(messages: DataFrame, log_table: str, quarantine: str) -> None:
     """Batch-load messages: accepted rows go to the date-partitioned log
     table, rejected ones with their reason to the quarantine table.
 
-    The decoded rows are persisted so both outputs come from one decode of
-    the input; if an executor is lost its blocks are recomputed from the
-    scan.
+    The decoded rows (without the payloads of accepted rows) are persisted
+    so both outputs come from one parse of the input; if an executor is
+    lost its blocks are recomputed from the scan.
     """
-    decoded = decode_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decoded_for_outputs(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_log_table(accepted_records(decoded), log_table, mode="append")
         rejected_messages(decoded).write.mode("append").parquet(quarantine)
