@@ -172,8 +172,10 @@ def rejected_messages_by_day_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def load_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all messages into a fresh date-partitioned log table and
-    quarantine; return the log table."""
+    """Load all messages into a new date-partitioned log table and quarantine.
+
+    Returns the loaded log table.
+    """
     ws = new_workspace(spark, "load-log-messages")
     msg.load_log_messages(log_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine")
     return scan_logs(spark, f"{ws}/log_table", partitioned=True)
