@@ -14,7 +14,8 @@ from loglens.sources.messages import (
 
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
-# (payload, expected reason or None for accepted)
+# Made-up payloads for the test, many deliberately broken:
+# (payload, expected reason or None for accepted).
 CASES = [
     ('{"type":"event","event_time":1709287200,"user_id":"u1"}', None),
     ('{"event_time":1709287200}', None),

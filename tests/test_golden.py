@@ -21,6 +21,7 @@ from loglens.operators.users import daily_active_users, daily_new_users, total_u
 from loglens.schema import LOG_SCHEMA
 
 T = dt.datetime
+# Made-up log rows for the test.
 ROWS = [
     ("session_start", "s1", "open", T(2024, 3, 1, 10, 0, 0), "u1"),
     ("event", "s1", "sign_up", T(2024, 3, 1, 10, 1, 0), "u1"),

@@ -11,6 +11,7 @@ from loglens.schema import LOG_TABLE_SCHEMA
 from loglens.streaming.ingest import start_ingest
 from loglens.streaming.sources import read_text_messages
 
+# Made-up messages for the test.
 WAVES = [
     ['{"type":"event","event_time":1709287200,"user_id":"u1"}', '{"type":"event","event_time":1709535600,"user_id":"u2"}'],
     ['{"type":"event","event_time":1709287300,"user_id":"u9"}'],
