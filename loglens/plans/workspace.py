@@ -5,7 +5,6 @@ Jobs write under the shared folder the cluster names in
 (tests, a laptop) is a fresh temporary folder created and set.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -26,9 +25,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh path for one run of ``job`` under the checkpoint folder; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
