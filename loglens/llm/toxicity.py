@@ -1,7 +1,7 @@
 """Toxic documents, learnt from labels of whole documents and traced to sentences.
 
 A document is toxic if any of its sentences is.  So each sentence gets a
-probability from a linear model of its words, and the document's score is their
+probability from a linear model of its words and their beginnings, and the document's score is their
 noisy-or: one minus the product of the chances that each sentence is clean.
 Training on document labels (multiple-instance learning) thereby shifts the
 blame to the sentences that toxic documents have and clean ones lack.
@@ -10,7 +10,7 @@ blame to the sentences that toxic documents have and clean ones lack.
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +21,45 @@ from .storage import stored
 
 #: Labelled documents of either class that the model is fitted on, at most.
 SAMPLE = 3000
-#: Words that the model weighs, at most, and how many standard errors a word's
-#: share of toxic documents must be from its share of clean ones.
+#: Words and stems that the model weighs, at most, and how many standard errors
+#: their share of toxic documents must be from their share of clean ones.
 VOCABULARY, ERRORS = 4000, 4.5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
+#: Lengths of the beginnings that count for longer words, so that a stem covers its forms.
+STEMS = range(4, 9)
+#: Words whose weight a task keeps.
+_KNOWN = 500_000
+
+
+def features(word: str) -> list[str]:
+    """The word itself, marked by a line end, and its beginnings."""
+    return [word + "\n", *(word[:k] for k in STEMS if k < len(word))]
 
 
 @dataclass
 class ToxicityModel:
-    """Word weights and bias of a sentence's log-odds."""
+    """Weights of words and stems, and the bias, of a sentence's log-odds."""
 
     weights: dict[str, float]
     bias: float
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
+
+    def _weighed(self, word: str) -> tuple[str, ...]:
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) >= _KNOWN:
+                self.known.clear()
+            found = self.known[word] = tuple(f for f in features(word) if f in self.weights)
+        return found
 
     def sentences(self, text: str | None) -> list[tuple[int, int, float]]:
         """Start, end and probability of each sentence with a word that the model weighs."""
         found = []
-        for sentence in _SENTENCE.finditer(text or ""):
-            known = {w for w in _WORD.findall(sentence[0].lower()) if w in self.weights}
-            if known:
-                found.append((*sentence.span(), _probability(self.bias + sum(self.weights[w] for w in sorted(known)))))
+        for sentence in _SENTENCE.finditer((text or "").lower()):
+            weighed = {f for word in _WORD.findall(sentence[0]) for f in self._weighed(word)}
+            if weighed:
+                found.append((*sentence.span(), _probability(self.bias + sum(self.weights[f] for f in sorted(weighed)))))
         return found
 
     def score(self, sentences: list[tuple[int, int, float]]) -> float:
@@ -68,8 +86,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     ]
     taught = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     sentences = F.filter(F.split(F.lower("text"), r"[.!?\n]+"), lambda s: s != "")
-    words = F.transform(sentences, lambda s: F.array_distinct(F.regexp_extract_all(s, F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1))))
-    taught = stored(taught.select("toxic", words.alias("sentences")), "toxicity-sample")
+    stems = [lambda w, k=k: F.when(F.length(w) > k, F.left(w, F.lit(k))) for k in STEMS]
+    parts = F.transform(
+        sentences,
+        lambda s: F.array_distinct(
+            F.array_compact(
+                F.flatten(
+                    F.transform(
+                        F.regexp_extract_all(s, F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1)),
+                        lambda w: F.array(F.concat(w, F.lit("\n")), *[stem(w) for stem in stems]),
+                    )
+                )
+            )
+        ),
+    )
+    taught = stored(taught.select("toxic", parts.alias("sentences")), "toxicity-sample")
 
     sizes = {row["toxic"]: row["count"] for row in taught.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
