@@ -47,9 +47,9 @@ class _Model:
         self._sum()
 
     def _sum(self) -> None:
-        for ids in self.recent:
-            self.counts += 16 * np.bincount(ids, minlength=len(self.counts))
-        self.recent = []
+        if self.recent:
+            self.counts += 16 * np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
+            self.recent = []
         self.below = np.concatenate(([0], np.cumsum(self.counts)))
 
     def guess(self, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ class _Model:
         self.before[: len(ids)] = ids
         self.recent.append(ids)
         self.step += 1
-        if self.step < 8 or self.step % 8 == 0:
+        if self.step < 8 or self.step % 16 == 0:
             self._sum()
 
 
