@@ -20,6 +20,9 @@ common case costs one parse; the second and third parse run only for the
 few payloads whose first parse failed, to tell the reasons apart.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, functions as F, types as T
 
 from loglens.functions.columns import epoch_seconds
@@ -68,6 +71,13 @@ _AS_TEXT = _schema(T.StringType(), with_text=False)
 _AS_NUMBER = _schema(T.DoubleType(), with_text=False)
 
 
+TEXT_FIELDS = [name for name in LOG_COLUMNS if name != "event_time"]
+# What stands before a number outside strings, and the number.
+_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+)
+
+
 def parse_payload(payload) -> Column:
     """The one JSON parse most payloads need: the full record with
     ``event_time`` as a 64-bit integer, plus the corrupt-record flag."""
@@ -88,8 +98,12 @@ def rejection_reason(payload, parsed) -> Column:
     as_number = F.from_json(p, _AS_NUMBER, _READ_OPTIONS)
 
     # The reader stops after the first value, so trailing text is checked here.
+    # Text after an object can only end in a brace if there is a second one.
     trimmed = F.btrim(p, F.lit(_JSON_WHITESPACE))
-    framed = trimmed.startswith("{") & trimmed.endswith("}")
+    alone = (F.locate("}", trimmed) == F.length(trimmed)) | F.json_array_length(
+        F.concat(F.lit("["), p, F.lit("]"))
+    ).eqNullSafe(F.lit(1))
+    framed = trimmed.startswith("{") & trimmed.endswith("}") & alone
     seconds = typed["event_time"]
     text = as_text["event_time"]
     return (
@@ -110,13 +124,34 @@ def rejection_reason(payload, parsed) -> Column:
     )
 
 
-def record_fields(parsed, reason) -> list[Column]:
-    """The nine record columns of an accepted payload (null when rejected)."""
+def number_texts(payload: str, parsed: str) -> Column:
+    """Text fields as written, for payloads where one may be a fraction.
+
+    The reader rewrites such numbers (4.20 becomes 4.2), so the payload is read
+    again with every number outside a string in quotes.  Null for all others.
+    """
+    some = reduce(or_, [F.coalesce(_fraction(F.col(parsed)[name]), F.lit(False)) for name in TEXT_FIELDS])
+    quoted = F.regexp_replace(payload, F.lit(_BARE_NUMBER), F.lit('$1"$2"'))
+    return F.when(some, F.from_json(quoted, _schema(T.StringType(), with_text=True), _READ_OPTIONS))
+
+
+def _fraction(text: Column) -> Column:
+    return text.rlike(r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$")
+
+
+def record_fields(parsed, numbers, reason) -> list[Column]:
+    """The nine record columns of an accepted payload (null when rejected).
+
+    ``numbers`` is the column made by :func:`number_texts`.
+    """
     typed = F.col(parsed) if isinstance(parsed, str) else parsed
     accepted = (F.col(reason) if isinstance(reason, str) else reason).isNull()
     fields = []
     for name in LOG_COLUMNS:
-        value = F.timestamp_seconds(typed["event_time"]) if name == "event_time" else typed[name]
+        if name == "event_time":
+            value = F.timestamp_seconds(typed[name])
+        else:
+            value = F.when(_fraction(typed[name]), F.coalesce(F.col(numbers)[name], typed[name])).otherwise(typed[name])
         fields.append(F.when(accepted, value).alias(name))
     return fields
 
@@ -141,6 +176,7 @@ __all__ = [
     "EVENT_TIME_OUT_OF_RANGE",
     "MALFORMED_JSON",
     "MISSING_EVENT_TIME",
+    "number_texts",
     "parse_payload",
     "record_fields",
     "rejection_reason",

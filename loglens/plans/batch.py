@@ -7,7 +7,6 @@ purpose is to write a table or file write it under a fresh workspace (see
 :mod:`loglens.plans.workspace`) and return a read of what they wrote.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import daily, report, sessions, users
@@ -196,13 +195,7 @@ def encode_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_messages_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: raw messages to the analytics report.
 
-    Rejected messages are written to a quarantine beside the report; the
-    accepted rows are reported on from the same persisted decode, so every
-    payload is parsed once.
+    The messages are loaded into a new log table and quarantine, and the report
+    reads that table.
     """
-    ws = new_workspace(spark, "log-messages-report")
-    decoded = msg.decoded_for_outputs(log_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    msg.rejected_messages(decoded).write.mode("append").parquet(f"{ws}/quarantine")
-    # The report is built lazily from the persisted decode; it stays
-    # cached for as long as the caller uses the returned DataFrame.
-    return report.analytics_report(msg.accepted_records(decoded))
+    return report.analytics_report(load_log_messages_job(spark, tables_dir))

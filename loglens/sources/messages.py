@@ -5,15 +5,14 @@ is a projection (no shuffle); every row is either accepted or rejected with
 exactly one reason, so loaded plus rejected always equals the input.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loglens.functions.columns import utc_date
-from loglens.functions.json_codec import encode_record, parse_payload, record_fields, rejection_reason
+from loglens.functions.json_codec import encode_record, number_texts, parse_payload, record_fields, rejection_reason
 from loglens.schema import LOG_COLUMNS, MESSAGE_SCHEMA
 from loglens.sources.tables import with_event_date, write_log_table
 
-_PARSED = "_parsed"
+_PARSED, _NUMBERS = "_parsed", "_numbers"
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -30,9 +29,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     is parsed once and every field reads the parsed struct.
     """
     parsed = messages.select("message_id", "publish_time", "payload", parse_payload("payload").alias(_PARSED))
-    judged = parsed.select("*", rejection_reason("payload", _PARSED).alias("reason"))
+    judged = parsed.select(
+        "*", rejection_reason("payload", _PARSED).alias("reason"), number_texts("payload", _PARSED).alias(_NUMBERS)
+    )
     return judged.select(
-        "message_id", "publish_time", "payload", *record_fields(_PARSED, "reason"), "reason"
+        "message_id", "publish_time", "payload", *record_fields(_PARSED, _NUMBERS, "reason"), "reason"
     )
 
 
@@ -93,33 +94,17 @@ def accepted_records(decoded: DataFrame) -> DataFrame:
     return with_event_date(accepted_messages(decoded).select(*LOG_COLUMNS))
 
 
-def decoded_for_outputs(messages: DataFrame) -> DataFrame:
-    """:func:`decode_messages` trimmed to what the log table and the
-    quarantine need: message id, publish time and payload are kept only on
-    rejected rows, so keeping the decode around for two outputs does not
-    keep every raw payload."""
-    rejected = F.col("reason").isNotNull()
-    return decode_messages(messages).select(
-        *[F.when(rejected, F.col(c)).alias(c) for c in ("message_id", "publish_time", "payload")],
-        *LOG_COLUMNS,
-        "reason",
-    )
-
-
 def load_log_messages(messages: DataFrame, log_table: str, quarantine: str) -> None:
     """Batch-load messages: accepted rows go to the date-partitioned log
     table, rejected ones with their reason to the quarantine table.
 
-    The decoded rows (without the payloads of accepted rows) are persisted
-    so both outputs come from one parse of the input; if an executor is
-    lost its blocks are recomputed from the scan.
+    Each output is a pass of its own over the input.  Keeping the decoded rows
+    between the two would need room for the whole input on the executors and
+    takes as long.
     """
-    decoded = decoded_for_outputs(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_log_table(accepted_records(decoded), log_table, mode="append")
-        rejected_messages(decoded).write.mode("append").parquet(quarantine)
-    finally:
-        decoded.unpersist()
+    decoded = decode_messages(messages)
+    write_log_table(accepted_records(decoded), log_table, mode="append")
+    rejected_messages(decoded).write.mode("append").parquet(quarantine)
 
 
 def encode_log_messages(logs: DataFrame) -> DataFrame:

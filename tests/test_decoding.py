@@ -34,6 +34,10 @@ CASES = [
     ("<html><body>502 Bad Gateway</body></html>", "malformed_json"),
     ("{'event_time':1709287200}", "malformed_json"),
     ('{"event_time":1709287200} trailing', "malformed_json"),
+    ('{"event_time":1709287200}}', "malformed_json"),
+    ('{"event_time":1709287200} garbage }', "malformed_json"),
+    ('{"event_time":1709287200}{"event_time":1709287201}', "malformed_json"),
+    ('{"event_time":1709287200,"device":{"os":"x"}}', None),
     ('{"event_time":1709287200,}', "malformed_json"),
     ('{"event_time":"1709287200"}', "bad_field_type"),
     ('{"event_time":1709287200.5}', "bad_field_type"),
@@ -123,3 +127,11 @@ def test_encode_rounds_time_down_and_keeps_null_time(spark):
     messages = encode_log_messages(logs).selectExpr("'m' AS message_id", "CAST(NULL AS TIMESTAMP) AS publish_time", "payload")
     reasons = [r.reason for r in rejected_log_messages(messages).collect()]
     assert reasons == ["missing_event_time"]
+
+
+@pytest.mark.parametrize("number", ["4.20", "1e3", "-1.50E+02", "42", "0.10"])
+def test_numbers_in_text_fields_keep_their_json_text(spark, number):
+    # Made-up payload with a quoted look-alike and an escaped quote beside the number.
+    payload = '{"event_time":1709287200,"page":"a \\"7.10\\" b","user_id":%s,"city":"5.50"}' % number
+    row = parse_log_messages(spark.createDataFrame([("1", T0, payload)], MESSAGE_SCHEMA)).first()
+    assert (row["user_id"], row["page"], row["city"]) == (number, 'a "7.10" b', "5.50")

@@ -31,9 +31,10 @@ def test_signup_filter_reaches_the_scan(spark, tables_dir):
 
 def test_decoding_parses_each_payload_once_in_the_jvm(spark, tables_dir):
     text = plan(parse_log_messages(read_messages(spark, os.path.join(tables_dir, "log_messages.parquet"))))
-    # One parse for every payload, in its own projection; the other four
-    # calls sit in CASE branches that only payloads whose parse failed reach.
-    assert text.count("from_json(") == 5
+    # One parse for every payload, in its own projection; the other five calls
+    # sit in CASE branches that only payloads reach whose parse failed or whose
+    # text fields may hold a fraction.
+    assert text.count("from_json(") == 6
     assert text.count(") AS _parsed") == 1
     assert " Filter " not in text
     assert "Python" not in text
