@@ -18,6 +18,7 @@ the content of the log table, never on batch boundaries or restarts.
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loglens.schema import LOG_COLUMNS, LOG_TABLE_SCHEMA
@@ -42,12 +43,17 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
 def append_batch(rows: DataFrame, log_table: str, batch_id: int) -> None:
     """Idempotently add ``rows`` (log records) to the log table as load ``batch_id``."""
     dated = with_event_date(rows).select(*LOG_COLUMNS, "date").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _overwrite_partitions(dated, log_table, "date", "batch_id")
+    _overwrite_partitions(dated.hint("rebalance", "date"), log_table, "date", "batch_id")
 
 
-def read_batched_logs(spark: SparkSession, log_table: str) -> DataFrame:
-    """The log table as nine record columns plus ``date``."""
-    return spark.read.schema(BATCH_LOG_SCHEMA).parquet(log_table).select(*LOG_COLUMNS, "date")
+def read_batched_logs(spark: SparkSession, log_table: str, days: list) -> DataFrame:
+    """The given days of the log table, as nine record columns plus ``date``.
+
+    Only the folders of these days are listed, however many others there are.
+    """
+    folders = [f"{log_table}/date={day}" for day in days]
+    logs = spark.read.schema(BATCH_LOG_SCHEMA).option("basePath", log_table).parquet(*folders)
+    return logs.select(*LOG_COLUMNS, "date")
 
 
 def touched_days(rows: DataFrame) -> list:
@@ -64,7 +70,7 @@ def refresh_days(spark: SparkSession, log_table: str, days: list, derived: list[
     """Recompute each derived table for ``days`` and overwrite those partitions."""
     if not days:
         return
-    logs = read_batched_logs(spark, log_table).where(F.col("date").isin(days))
+    logs = read_batched_logs(spark, log_table, days)
     for operator, path in derived:
         result = operator(logs)
         cols = [c for c in result.columns if c != "date"]
@@ -89,8 +95,8 @@ def read_daily_table(spark: SparkSession, path: str, schema: T.StructType) -> Da
     cols = [f.name for f in schema.fields]
     try:
         df = spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the folder does not exist before the first load
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:  # the folder does not exist before the first load
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     return df.select(*cols).orderBy(F.col("date").desc())

@@ -52,10 +52,8 @@ def with_event_date(logs: DataFrame) -> DataFrame:
 def write_log_table(logs: DataFrame, path: str, mode: str = "append") -> None:
     """Write records to the log table at ``path``, partitioned by UTC day.
 
-    No repartition before the write: a day can hold a large share of all
-    rows, and shuffling by day would put a whole day in one task.  Each task
-    writes one file per day it holds (the writer sorts locally by day), and
-    arriving logs are close to time order, so that is a handful of files.
+    Rows are gathered by day before the write, so that a small day is one file
+    and not one for each task; a large day is split among several tasks.
     """
     dated = with_event_date(logs).select(*LOG_COLUMNS, "date")
-    dated.write.mode(mode).partitionBy("date").parquet(path)
+    dated.hint("rebalance", "date").write.mode(mode).partitionBy("date").parquet(path)

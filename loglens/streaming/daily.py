@@ -78,9 +78,19 @@ def _write_current(path: str):
     return each_batch
 
 
+def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
+    """Distinct ``keys``, in two steps: first within 16 hashed parts of each key.
+
+    A stream has no map-side step here, so all rows of a very active user would
+    go to one task; this way only what is left of its parts does.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(16)).alias("_part")
+    return rows.select(*keys, part).dropDuplicates([*keys, "_part"]).select(*keys).dropDuplicates(list(keys))
+
+
 def start_distinct_users(logs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """All-time distinct non-null users, rewritten to ``out`` after every batch."""
-    users = logs.where(F.col("user_id").isNotNull()).select("user_id").dropDuplicates(["user_id"])
+    users = _distinct(logs.where(F.col("user_id").isNotNull()), "user_id")
     total = users.groupBy().agg(F.count(F.lit(1)).alias("total_users"))
     writer = (
         total.writeStream.outputMode("complete")
@@ -103,7 +113,7 @@ def start_daily_distinct_users(
     rows = with_event_date(logs).where(F.col("date").isNotNull())
     if signups_only:
         rows = rows.where(is_signup("event_name"))
-    pairs = rows.select("date", "user_id").dropDuplicates(["date", "user_id"])
+    pairs = _distinct(rows, "date", "user_id")
     counts = pairs.groupBy("date").agg(F.count("user_id").alias(name))
     writer = (
         counts.writeStream.outputMode("complete")

@@ -8,6 +8,7 @@ result.  In production the same ``start_*`` functions run with a
 processing-time trigger against a landing folder or topic.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loglens.operators.daily import daily_stats
@@ -15,6 +16,7 @@ from loglens.operators.sessions import daily_avg_session_duration, session_durat
 from loglens.plans.incremental import read_daily_table
 from loglens.plans.workspace import new_workspace
 from loglens.schema import DAILY_STATS_SCHEMA, LOG_TABLE_SCHEMA, REJECT_SCHEMA
+from loglens.sources.tables import table_path
 from loglens.streaming.daily import (
     start_daily_distinct_users,
     start_daily_tables,
@@ -22,10 +24,15 @@ from loglens.streaming.daily import (
     start_live_daily_stats,
 )
 from loglens.streaming.ingest import start_ingest, start_quarantine
-from loglens.streaming.sources import read_log_stream, read_message_stream
+from loglens.streaming.sources import read_log_stream, read_message_stream, table_source
 
-_MESSAGES = "log_messages.parquet"
-_RECORDS = "log_records.parquet"
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_message_stream(spark, table_source(spark, table_path(tables_dir, "log_messages")))
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_log_stream(spark, table_source(spark, table_path(tables_dir, "log_records")))
 
 
 def _run(*queries) -> None:
@@ -39,9 +46,9 @@ def ingest_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream all messages into a date-partitioned log table, rejects to quarantine."""
     ws = new_workspace(spark, "ingest-logs")
     _run(
-        start_ingest(read_message_stream(spark, tables_dir, _MESSAGES), f"{ws}/log_table", f"{ws}/_ck/ingest"),
+        start_ingest(_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/_ck/ingest"),
         start_quarantine(
-            read_message_stream(spark, tables_dir, _MESSAGES), f"{ws}/quarantine", f"{ws}/_ck/quarantine"
+            _messages(spark, tables_dir), f"{ws}/quarantine", f"{ws}/_ck/quarantine"
         ),
     )
     return spark.read.schema(LOG_TABLE_SCHEMA).parquet(f"{ws}/log_table").select(
@@ -52,7 +59,7 @@ def ingest_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rejected_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine undecodable messages of the stream into their own sink."""
     ws = new_workspace(spark, "stream-rejected-messages")
-    _run(start_quarantine(read_message_stream(spark, tables_dir, _MESSAGES), f"{ws}/quarantine", f"{ws}/_ck"))
+    _run(start_quarantine(_messages(spark, tables_dir), f"{ws}/quarantine", f"{ws}/_ck"))
     return spark.read.schema(REJECT_SCHEMA).parquet(f"{ws}/quarantine")
 
 
@@ -61,7 +68,7 @@ def live_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "live-daily-stats")
     _run(
         start_live_daily_stats(
-            read_message_stream(spark, tables_dir, _MESSAGES),
+            _messages(spark, tables_dir),
             f"{ws}/log_table",
             f"{ws}/daily_stats",
             f"{ws}/quarantine",
@@ -75,7 +82,7 @@ def _daily_tables(spark: SparkSession, tables_dir: str, job: str, operator, sche
     ws = new_workspace(spark, job)
     _run(
         start_daily_tables(
-            read_log_stream(spark, tables_dir, _RECORDS), f"{ws}/log_table", [(operator, f"{ws}/out")], f"{ws}/_ck"
+            _records(spark, tables_dir), f"{ws}/log_table", [(operator, f"{ws}/out")], f"{ws}/_ck"
         )
     )
     return read_daily_table(spark, f"{ws}/out", schema)
@@ -110,12 +117,12 @@ def stream_session_durations_job(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_total_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time distinct users kept current in streaming state."""
     ws = new_workspace(spark, "stream-total-users")
-    _run(start_distinct_users(read_log_stream(spark, tables_dir, _RECORDS), f"{ws}/out", f"{ws}/_ck"))
+    _run(start_distinct_users(_records(spark, tables_dir), f"{ws}/out", f"{ws}/_ck"))
     schema = T.StructType([T.StructField("total_users", T.LongType())])
     try:
         return spark.read.schema(schema).parquet(f"{ws}/out")
-    except Exception as err:  # no batch ran: the stream had no rows
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:  # no batch ran: the stream had no rows
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.range(1).select(F.lit(0).cast("long").alias("total_users"))
 
@@ -124,7 +131,7 @@ def _daily_counts(spark: SparkSession, tables_dir: str, job: str, name: str, sig
     ws = new_workspace(spark, job)
     _run(
         start_daily_distinct_users(
-            read_log_stream(spark, tables_dir, _RECORDS), f"{ws}/out", f"{ws}/_ck", name, signups_only
+            _records(spark, tables_dir), f"{ws}/out", f"{ws}/_ck", name, signups_only
         )
     )
     schema = T.StructType([T.StructField("date", T.DateType()), T.StructField(name, T.LongType())])

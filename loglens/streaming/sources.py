@@ -1,9 +1,9 @@
 """Streaming sources of raw messages and log records.
 
 Any folder of Parquet files with the message or record schema can feed a
-stream; new files are picked up as they land.  ``pattern`` restricts the
-files read (for example to one table of a folder of tables).  A Kafka
-topic gives the same ``value`` column after a cast, see
+stream; new files are picked up as they land.  A table stored as one file
+or as a folder of files streams through :func:`table_source`.  A Kafka topic
+gives the same ``value`` column after a cast, see
 :func:`read_text_messages`.
 """
 
@@ -12,27 +12,32 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA
 
 
-def _reader(spark: SparkSession, schema, pattern: str | None, max_files: int | None):
+def table_source(spark: SparkSession, path: str) -> str:
+    """``path`` of a Parquet table in a form that a stream reads.
+
+    A stream takes a folder, or a pattern that matches files or folders, but
+    not the plain path of a single file; a pattern that matches only this path
+    covers both.  Fails if there is no such table, where a stream would wait.
+    """
+    spark.read.schema("_none int").parquet(path)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _reader(spark: SparkSession, schema, max_files: int | None):
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader
 
 
-def read_message_stream(
-    spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None
-) -> DataFrame:
+def read_message_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream of ``message_id, publish_time, payload`` rows."""
-    return _reader(spark, MESSAGE_SCHEMA, pattern, max_files).parquet(folder)
+    return _reader(spark, MESSAGE_SCHEMA, max_files).parquet(folder)
 
 
-def read_log_stream(
-    spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None
-) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream of log records with the fixed record schema."""
-    return _reader(spark, LOG_SCHEMA, pattern, max_files).parquet(folder)
+    return _reader(spark, LOG_SCHEMA, max_files).parquet(folder)
 
 
 def read_text_messages(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
