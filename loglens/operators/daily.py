@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from loglens.functions.columns import floor_div, is_marker, is_signup, seconds_between
 from loglens.operators.sessions import daily_avg_session_duration
 from loglens.operators.users import (
-    APPROX_RSD,
+    SKETCH_BITS,
     daily_active_users,
     daily_new_users,
+    estimated_distinct,
 )
 from loglens.schema import DAILY_STATS_COLUMNS, SESSION_END, SESSION_START
 from loglens.sources.tables import with_event_date
@@ -141,18 +142,18 @@ def daily_stats_positional(logs: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_stats(logs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_stats(logs: DataFrame, lg_k: int = SKETCH_BITS) -> DataFrame:
     """:func:`daily_stats` with estimated user counts and the exact mean.
 
-    Users are counted with one HyperLogLog++ sketch per day over all rows,
+    Users are counted with one HyperLogLog sketch per day over all rows,
     so no per-user shuffle; only marker rows are shuffled, to build the
     sessions whose exact mean is needed.  The two per-day results hold one
     row per day and are joined on ``date``.
     """
     dated = with_event_date(logs).where(F.col("date").isNotNull())
     users = dated.groupBy("date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("active_user_count"),
-        F.approx_count_distinct(F.when(is_signup("event_name"), F.col("user_id")), rsd).alias(
+        estimated_distinct("user_id", lg_k).alias("active_user_count"),
+        estimated_distinct(F.when(is_signup("event_name"), F.col("user_id")), lg_k).alias(
             "new_user_count"
         ),
     )

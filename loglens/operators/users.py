@@ -5,19 +5,24 @@ Counts are exact distinct counts of non-null ``user_id`` compared exactly
 grouped aggregations, first by (day, user) and then by day, so a busy day is
 spread over many tasks and each stage has fixed-size partial aggregates
 that combine map-side before the shuffle.  The ``approx_`` variants replace
-the exact count with a HyperLogLog++ sketch per day: only one small sketch
+the exact count with a HyperLogLog sketch per day: only one small sketch
 per day and task crosses the network.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from loglens.functions.columns import is_signup
 from loglens.schema import LOG_COLUMNS
 from loglens.sources.tables import with_event_date
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1 %, so the
-# 5 % error bound is five standard deviations away.
-APPROX_RSD = 0.01
+# Registers of the sketches, as a power of two.  2^14 give a standard error of
+# about 0.8 %, so a 5 % error bound is six standard errors away.
+SKETCH_BITS = 14
+
+
+def estimated_distinct(users, lg_k: int = SKETCH_BITS) -> Column:
+    """Estimated number of distinct non-null values; 0 if there are none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(users, lg_k)), F.lit(0))
 
 
 def signup_events(logs: DataFrame) -> DataFrame:
@@ -57,26 +62,26 @@ def daily_new_users(logs: DataFrame) -> DataFrame:
     return _daily_distinct(logs.where(is_signup("event_name")), "daily_new_users")
 
 
-def approx_total_users(logs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_total_users(logs: DataFrame, lg_k: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct non-null users over all rows."""
-    return logs.agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("total_users"))
+    return logs.agg(estimated_distinct("user_id", lg_k).cast("long").alias("total_users"))
 
 
-def _approx_daily(logs: DataFrame, name: str, rsd: float) -> DataFrame:
+def _approx_daily(logs: DataFrame, name: str, lg_k: int) -> DataFrame:
     return (
         with_event_date(logs)
         .where(F.col("date").isNotNull())
         .groupBy("date")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias(name))
+        .agg(estimated_distinct("user_id", lg_k).cast("long").alias(name))
         .orderBy(F.col("date").desc())
     )
 
 
-def approx_daily_active_users(logs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_active_users(logs: DataFrame, lg_k: int = SKETCH_BITS) -> DataFrame:
     """Estimated ``distinct_users`` per UTC day; the set of days is exact."""
-    return _approx_daily(logs, "distinct_users", rsd)
+    return _approx_daily(logs, "distinct_users", lg_k)
 
 
-def approx_daily_new_users(logs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_new_users(logs: DataFrame, lg_k: int = SKETCH_BITS) -> DataFrame:
     """Estimated ``daily_new_users`` per UTC day with a sign-up row."""
-    return _approx_daily(logs.where(is_signup("event_name")), "daily_new_users", rsd)
+    return _approx_daily(logs.where(is_signup("event_name")), "daily_new_users", lg_k)
