@@ -99,12 +99,11 @@ def _narrow(low: np.ndarray, span: np.ndarray, at: np.ndarray | slice) -> tuple[
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """One self-contained block: header with checksum, words per lane, words."""
+    """One self-contained block: header with checksums of ids and body, words per lane, words."""
     ids = np.ascontiguousarray(ids, "<u4")
     size, alphabet = len(ids), int(ids.max()) + 1 if len(ids) else 1
-    head = _HEAD.pack(MAGIC, size, alphabet, zlib.crc32(ids), 0)
     if not size:
-        return head
+        return _HEAD.pack(MAGIC, 0, alphabet, zlib.crc32(ids), zlib.crc32(b""))
     lanes, steps = _shape(size)
     model = _Model(lanes, alphabet)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
@@ -133,16 +132,19 @@ def encode_block(ids: np.ndarray) -> bytes:
         low <<= _WORD
     owner = np.concatenate(owners)
     counts = np.bincount(owner, minlength=lanes).astype("<u4")
-    return head + counts.tobytes() + np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes()
+    body = counts.tobytes() + np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes()
+    return _HEAD.pack(MAGIC, size, alphabet, zlib.crc32(ids), zlib.crc32(body)) + body
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError if it is damaged."""
     if len(block) < _HEAD.size:
         raise ValueError("token block is cut short")
-    magic, size, alphabet, checksum, _ = _HEAD.unpack_from(block)
+    magic, size, alphabet, checksum, body = _HEAD.unpack_from(block)
     if magic != MAGIC:
         raise ValueError("not a token block")
+    if zlib.crc32(memoryview(block)[_HEAD.size :]) != body:
+        raise ValueError("token block is damaged")
     ids = np.empty(size, "<u4")
     if size:
         try:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
+from .word_encoder import slices
 
 #: Labelled documents of either class that the model is fitted on, at most.
 SAMPLE = 3000
@@ -29,7 +30,7 @@ _WORD = re.compile(r"\w+")
 #: Lengths of the beginnings that count for longer words, so that a stem covers its forms.
 STEMS = range(4, 9)
 #: Words whose weight a task keeps.
-_KNOWN = 500_000
+_KNOWN = 150_000
 
 
 def features(word: str) -> list[str]:
@@ -155,7 +156,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, "text")):
             found = [model.sentences(text) for text in batch["text"].to_pylist()]
             worst = [[{"start": a, "end": b, "score": p} for a, b, p in s if p >= 0.5] for s in found]
             span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
@@ -172,7 +173,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> Dat
     """The rows of ``docs``, all columns unchanged, whose text scores below ``limit``."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, "text")):
             scores = [model.score(model.sentences(text)) for text in batch["text"].to_pylist()]
             yield batch.filter(pa.array([s < limit for s in scores], pa.bool_()))
 

@@ -28,9 +28,9 @@ def filter_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFra
     fits its host and all subdomains.  The longest fitting rule decides.  URLs
     that the rules decide also teach two character models, one of accepted and
     one of rejected URLs.  A URL that no rule fits is blocked if the second
-    model explains it better than the first by more than a limit.  That limit
-    is set on URLs kept out of the models, such that a ``LOST`` share of the
-    accepted ones would fall beyond it.
+    model explains it better than the first, and by more than a limit.  That
+    limit is set on URLs kept out of the models, such that at most a ``LOST``
+    share of the accepted ones falls beyond it.
 
     Returns page_id, host, path, rule (null if none fits), verdict and score (mean
     log-likelihood ratio per character; null where a rule decides).  Other
@@ -55,7 +55,8 @@ def filter_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFra
     )
     limit = scores.where("verdict = 'allow'").agg(F.percentile_approx("score", LOST, 10_000)).first()[0]
     taught = urls.where(~held_out).agg(F.count_distinct("verdict")).first()[0] == 2
-    verdict = F.when(F.col("score") < F.lit(limit if taught and limit is not None else float("-inf")), "block").otherwise("allow")
+    limit = min(limit, 0.0) if taught and limit is not None else float("-inf")
+    verdict = F.when(F.col("score") < F.lit(limit), "block").otherwise("allow")
     others = scores.where("verdict is null").select("url", "score")
     return judged.join(others, "url", "left").select(
         "page_id",

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words whose ids are kept between batches, per Python worker.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 #: Letters that are one code point in lower case and in composed form.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"([{_LETTERS}]*)([.,;:!?|*&%$#()]*)")
@@ -94,7 +94,7 @@ class WordEncoder:
         return np.frombuffer(b"".join(coded), "<u4"), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 8_000_000):
+def slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000):
     """``batch`` in runs of rows whose texts take about ``size`` bytes together, one row at least."""
     lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths, dtype=np.int64) // size
