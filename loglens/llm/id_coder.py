@@ -19,6 +19,7 @@ number of times in a row that the guess was right, up to three).
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -30,6 +31,8 @@ _FLOOR = np.uint64(1 << 32)
 _TOP = np.uint64(1 << 48)
 _WORD = np.uint64(16)
 _PAIRS = 1 << 18
+#: Length of a run of right guesses after a wrong (first four) or right guess, by its length before.
+_RUN = np.array([0, 0, 0, 0, 1, 2, 3, 3], np.int32)
 
 
 class _Model:
@@ -37,43 +40,64 @@ class _Model:
 
     def __init__(self, lanes: int, ids: int):
         self.counts = np.ones(ids, np.int64)
-        self.follows = np.zeros(ids, np.int64)
-        self.follows_pair = np.zeros(_PAIRS, np.int64)
-        self.runs, self.runs_pair = np.zeros(ids, np.int64), np.zeros(_PAIRS, np.int64)
-        self.right, self.made = np.ones((2, 4)), np.full((2, 4), 4.0)
+        # The id that followed an id or a pair, times four, plus the run of right guesses.
+        self.follows = (np.zeros(ids, np.int32), np.zeros(_PAIRS, np.int32))
+        self.wrong, self.right = np.full((2, 4), 3.0), np.ones((2, 4))
         self.before, self.before_2 = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.recent: list[np.ndarray] = []
+        self.outcomes: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
         self.step = 0
         self._sum()
 
     def _sum(self) -> None:
+        """Take the steps since the last sum into the counts, and the weights of guesses from them."""
         if self.recent:
             self.counts += 16 * np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
-            self.recent = []
+            for order, outcomes in enumerate(self.outcomes):
+                tally = np.bincount(np.concatenate(outcomes), minlength=8)
+                self.wrong[order] += tally[:4]
+                self.right[order] += tally[4:]
+                outcomes.clear()
+            self.recent.clear()
         self.below = np.concatenate(([0], np.cumsum(self.counts)))
+        self.total = self.below[-1]
+        share = self.right / (self.right + self.wrong)
+        self.weight = (self.total * np.minimum(share / (1.001 - share), 16)).astype(np.int64)
+        self.slots = None
 
     def guess(self, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids guessed by orders 1 and 2, and the weight that each guess adds."""
-        self.last = self.before[:lanes]
-        self.pair = (self.before_2[:lanes] * 40503 ^ self.last * 9973) % _PAIRS
-        self.one, self.two = self.follows[self.last], self.follows_pair[self.pair]
-        self.run, self.run_pair = self.runs[self.last], self.runs_pair[self.pair]
-        share = self.right / self.made
-        weight = (self.below[-1] * np.minimum(share / (1.001 - share), 16)).astype(np.int64)
-        return self.one, self.two, weight[0][self.run], weight[1][self.run_pair]
+        last = self.before[:lanes]
+        self.keys = last, (self.before_2[:lanes] * 40503 ^ last * 9973) & (_PAIRS - 1)
+        found = [follows.take(key) for follows, key in zip(self.follows, self.keys)]
+        self.guesses = [f >> 2 for f in found]
+        self.runs = [f & 3 for f in found]
+        return *self.guesses, *(weight.take(run) for weight, run in zip(self.weight, self.runs))
+
+    def interval(self, ids: np.ndarray, one, two, add_one, add_two) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of each id starts, and its size."""
+        start = self.below.take(ids) + add_one * (ids > one) + add_two * (ids > two)
+        return start, self.counts.take(ids) + add_one * (ids == one) + add_two * (ids == two)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose counts, laid end to end, cover ``values``."""
+        if self.slots is None:
+            # The id at the start of each of up to 65,536 equal slots.
+            self.shift = max(0, int(self.total).bit_length() - 16)
+            starts = -(-self.below >> self.shift)
+            self.slots = np.append(np.repeat(np.arange(len(self.counts)), np.diff(starts)), len(self.counts) - 1)
+        slot = values >> self.shift
+        ids = self.slots.take(slot)
+        unsure = np.flatnonzero(ids != self.slots.take(slot + 1))
+        ids[unsure] = np.searchsorted(self.below, values[unsure], side="right") - 1
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        for k, guess, run in ((0, self.one, self.run), (1, self.two, self.run_pair)):
-            hit = guess == ids
-            self.made[k] += np.bincount(run, minlength=4)
-            self.right[k] += np.bincount(run[hit], minlength=4)
-            if k:
-                self.runs_pair[self.pair] = np.where(hit, np.minimum(run + 1, 3), 0)
-                self.follows_pair[self.pair] = ids
-            else:
-                self.runs[self.last] = np.where(hit, np.minimum(run + 1, 3), 0)
-                self.follows[self.last] = ids
-        self.before_2[: len(ids)] = self.last
+        for follows, key, guess, run, outcomes in zip(self.follows, self.keys, self.guesses, self.runs, self.outcomes):
+            outcome = run + 4 * (guess == ids)
+            follows[key] = 4 * ids + _RUN.take(outcome)
+            outcomes.append(outcome)
+        self.before_2[: len(ids)] = self.keys[0]
         self.before[: len(ids)] = ids
         self.recent.append(ids)
         self.step += 1
@@ -87,15 +111,22 @@ def _shape(size: int) -> tuple[int, int]:
     return lanes, -(-size // lanes)
 
 
-def _narrow(low: np.ndarray, span: np.ndarray, at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes among ``at`` whose interval is due to lose its top 16 bits, and those bits."""
-    lows, spans = low[at], span[at]
-    settled = (lows ^ (lows + spans)) < _TOP
-    due = np.flatnonzero(settled | (spans < _FLOOR))
-    lanes = due if isinstance(at, slice) else at[due]
-    lows, spans = lows[due], np.where(settled[due], spans[due], (~lows[due] + np.uint64(1)) & (_FLOOR - np.uint64(1)))
-    low[lanes], span[lanes] = lows << _WORD, spans << _WORD
-    return lanes, lows >> np.uint64(48)
+def _narrow(low: np.ndarray, span: np.ndarray, lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Take the top 16 bits off the intervals that have become narrow, until none is.
+
+    Yields the lanes concerned and these bits.  An interval in which they are
+    not settled yet is cut short at the border.
+    """
+    due = np.flatnonzero(span[:lanes] < _FLOOR)
+    while len(due):
+        lows, spans = low[due], span[due]
+        settled = (lows ^ (lows + spans)) < _TOP
+        if not settled.all():
+            spans = np.where(settled, spans, (~lows + np.uint64(1)) & (_FLOOR - np.uint64(1)))
+        spans <<= _WORD
+        low[due], span[due] = lows << _WORD, spans
+        yield due, lows >> np.uint64(48)
+        due = due[spans < _FLOOR]
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -111,19 +142,12 @@ def encode_block(ids: np.ndarray) -> bytes:
     for step in range(steps):
         now = ids[step::steps].astype(np.int64)
         one, two, add_one, add_two = model.guess(len(now))
-        below = model.below
-        start = below[now] + add_one * (now > one) + add_two * (now > two)
-        share = below[now + 1] - below[now] + add_one * (now == one) + add_two * (now == two)
-        active = slice(0, len(now))
-        unit = span[active] // (below[-1] + add_one + add_two).astype(np.uint64)
-        low[active] += unit * start.astype(np.uint64)
-        span[active] = unit * share.astype(np.uint64)
-        at: np.ndarray | slice = active
-        while True:
-            at, out = _narrow(low, span, at)
-            if not len(at):
-                break
-            owners.append(at.astype(np.uint16))
+        start, share = model.interval(now, one, two, add_one, add_two)
+        unit = span[: len(now)] // (model.total + add_one + add_two).view(np.uint64)
+        low[: len(now)] += unit * start.view(np.uint64)
+        span[: len(now)] = unit * share.view(np.uint64)
+        for due, out in _narrow(low, span, len(now)):
+            owners.append(due.astype(np.uint16))
             words.append(out.astype("<u2"))
         model.learn(now)
     for _ in range(4):
@@ -168,35 +192,21 @@ def _decode(block: bytes, ids: np.ndarray, alphabet: int) -> None:
     model = _Model(lanes, alphabet)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     for step in range(steps):
-        active = slice(0, len(range(step, len(ids), steps)))
-        one, two, add_one, add_two = model.guess(active.stop)
-        below = model.below
-        total = below[-1] + add_one + add_two
-        unit = span[active] // total.astype(np.uint64)
-        value = np.minimum(((code[active] - low[active]) // unit).astype(np.int64), total - 1)
-        swap = one > two
-        first, second = np.where(swap, two, one), np.where(swap, one, two)
-        add_first, add_second = np.where(swap, add_two, add_one), np.where(swap, add_one, add_two)
-        # Take out the weight that a guess adds, unless the value lies in it.
-        past = value - below[first + 1]
-        in_first = (past >= 0) & (past < add_first)
-        value = np.where(past >= add_first, value - add_first, value)
-        past = value - below[second + 1]
-        in_second = ~in_first & (past >= 0) & (past < add_second)
-        value = np.where(~in_first & (past >= add_second), value - add_second, value)
-        now = np.where(in_first, first, second)
-        rest = np.flatnonzero(~(in_first | in_second))
-        now[rest] = np.searchsorted(below, value[rest], side="right") - 1
-        start = below[now] + add_one * (now > one) + add_two * (now > two)
-        share = below[now + 1] - below[now] + add_one * (now == one) + add_two * (now == two)
-        low[active] += unit * start.astype(np.uint64)
-        span[active] = unit * share.astype(np.uint64)
-        at: np.ndarray | slice = active
-        while True:
-            at, _ = _narrow(low, span, at)
-            if not len(at):
-                break
-            code[at] = code[at] << _WORD | words[place[at]]
-            place[at] += 1
+        active = len(range(step, len(ids), steps))
+        one, two, add_one, add_two = model.guess(active)
+        total = model.total + add_one + add_two
+        unit = span[:active] // total.view(np.uint64)
+        value = np.minimum(((code[:active] - low[:active]) // unit).view(np.int64), total - 1)
+        # Take out the weight that each guess adds behind its id's own; a value within it becomes that id's last.
+        for guess, add, before in ((one, add_one, add_two * (two < one)), (two, add_two, 0)):
+            last = model.below.take(guess + 1) + before - 1
+            value -= np.minimum(np.maximum(value - last, 0), add)
+        now = model.find(value)
+        start, share = model.interval(now, one, two, add_one, add_two)
+        low[:active] += unit * start.view(np.uint64)
+        span[:active] = unit * share.view(np.uint64)
+        for due, _ in _narrow(low, span, active):
+            code[due] = code[due] << _WORD | words[place[due]]
+            place[due] += 1
         model.learn(now)
         ids[step::steps] = now
