@@ -7,10 +7,12 @@ count, bool_or), so partial aggregation runs before each shuffle and a hot
 user or day never materialises as one large group.
 """
 
-from pyspark.sql import DataFrame, Window, functions as F
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from loglens.functions.columns import floor_div, is_marker, is_signup, seconds_between
-from loglens.operators.sessions import daily_avg_session_duration
+from loglens.operators.sessions import add_session_markers, daily_avg_session_duration
 from loglens.operators.users import (
     SKETCH_BITS,
     daily_active_users,
@@ -20,6 +22,9 @@ from loglens.operators.users import (
 from loglens.schema import DAILY_STATS_COLUMNS, SESSION_END, SESSION_START
 from loglens.sources.tables import with_event_date
 
+#: Columns of the log that the report depends on.
+STATS_INPUT = ["type", "session_id", "event_name", "event_time", "user_id"]
+
 
 def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("date").desc())
@@ -68,13 +73,8 @@ def _finish(per_day: DataFrame) -> DataFrame:
     )
 
 
-def daily_stats(logs: DataFrame) -> DataFrame:
-    """``date, average_session_duration, active_user_count, new_user_count``.
-
-    One row per UTC day with at least one row, each day with its own
-    metrics: a day without sessions has mean 0 and a day without sign-ups
-    has 0 new users.  One scan, three hash exchanges.
-    """
+def _per_day(logs: DataFrame) -> DataFrame:
+    """Sums and counts behind the report, one row per day; one scan, three hash exchanges."""
     per_user = (
         _session_rollup(logs)
         .groupBy("date", "user_id")
@@ -84,13 +84,39 @@ def daily_stats(logs: DataFrame) -> DataFrame:
             F.bool_or("_signed").alias("_signed"),
         )
     )
-    per_day = per_user.groupBy("date").agg(
+    return per_user.groupBy("date").agg(
         F.coalesce(F.sum("_total"), F.lit(0)).alias("_total"),
         F.sum("_sessions").alias("_sessions"),
+        F.bool_or("_signed").alias("_signed"),
         F.count("user_id").alias("active_user_count"),
         F.count(F.when(F.col("_signed"), F.col("user_id"))).alias("new_user_count"),
     )
-    return _finish(per_day)
+
+
+def daily_stats(logs: DataFrame) -> DataFrame:
+    """``date, average_session_duration, active_user_count, new_user_count``.
+
+    One row per UTC day with at least one row, each day with its own
+    metrics: a day without sessions has mean 0 and a day without sign-ups
+    has 0 new users.
+    """
+    return _finish(_per_day(logs))
+
+
+def daily_stats_between(dated_logs: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """:func:`daily_stats` for the days from ``first`` to ``last``, both included.
+
+    Of a log table stored by ``date``, only the folders of these days are read.
+    """
+    return daily_stats(dated_logs.where(F.col("date").between(F.lit(first), F.lit(last))))
+
+
+def daily_stats_without_markers(events: DataFrame) -> DataFrame:
+    """:func:`daily_stats` of logs without session markers, which are added first.
+
+    Only the columns that the report needs go through that step.
+    """
+    return daily_stats(add_session_markers(events.select(*STATS_INPUT)))
 
 
 def daily_stats_joined(logs: DataFrame) -> DataFrame:
@@ -110,12 +136,6 @@ def daily_stats_joined(logs: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(df: DataFrame) -> DataFrame:
-    # One row per day, so a single-partition window is bounded by the number
-    # of days, not by the size of the log.
-    return df.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("date").desc())))
-
-
 def daily_stats_positional(logs: DataFrame) -> DataFrame:
     """Compatibility form of the report: the three daily lists, each newest
     first, are paired by rank rather than by date, as earlier versions of
@@ -125,21 +145,29 @@ def daily_stats_positional(logs: DataFrame) -> DataFrame:
     *i*-th mean of days with sessions and the *i*-th count of days with
     sign-ups, 0 where a list is shorter.  A day without sessions or
     sign-ups therefore shifts older values onto newer dates.
+
+    The lists come from one scan and hold one element per day.
     """
-    active = _ranked(daily_active_users(logs)).select(
-        "_rank", "date", F.col("distinct_users").alias("active_user_count")
+
+    def newest_first(condition: Column, value: Column) -> Column:
+        entry = F.struct("date", value.cast("long").alias("value"))
+        return F.sort_array(F.collect_list(F.when(condition, entry)), asc=False)
+
+    lists = _per_day(logs).agg(
+        newest_first(F.lit(True), F.col("active_user_count")).alias("active"),
+        newest_first(F.col("_sessions") > 0, floor_div("_total", F.greatest("_sessions", F.lit(1)))).alias("means"),
+        newest_first(F.col("_signed"), F.col("new_user_count")).alias("new"),
     )
-    means = _ranked(daily_avg_session_duration(logs)).select("_rank", "avg_session")
-    new = _ranked(daily_new_users(logs)).select("_rank", "daily_new_users")
-    joined = active.join(means, "_rank", "left").join(new, "_rank", "left")
-    return _newest_first(
-        joined.select(
-            "date",
-            F.coalesce("avg_session", F.lit(0)).cast("long").alias("average_session_duration"),
-            F.col("active_user_count").cast("long"),
-            F.coalesce("daily_new_users", F.lit(0)).cast("long").alias("new_user_count"),
+
+    def row(day: Column, rank: Column) -> Column:
+        return F.struct(
+            day["date"].alias("date"),
+            F.coalesce(F.get("means", rank)["value"], F.lit(0)).alias("average_session_duration"),
+            day["value"].alias("active_user_count"),
+            F.coalesce(F.get("new", rank)["value"], F.lit(0)).alias("new_user_count"),
         )
-    )
+
+    return _newest_first(lists.select(F.inline(F.transform("active", row))))
 
 
 def approx_daily_stats(logs: DataFrame, lg_k: int = SKETCH_BITS) -> DataFrame:

@@ -86,12 +86,6 @@ def daily_avg_session_duration(logs: DataFrame) -> DataFrame:
     )
 
 
-# Order that picks the first and last row of a marker-less session: event
-# time, then the other record columns in schema order.  Nulls sort first and
-# text compares by code point, which is how Spark orders a struct.
-_ROW_ORDER = ["event_time"] + [c for c in LOG_COLUMNS if c != "event_time"]
-
-
 def add_session_markers(events: DataFrame) -> DataFrame:
     """Every input row, plus a ``session_start`` copy of each session's first
     row and a ``session_end`` copy of its last.
@@ -101,8 +95,13 @@ def add_session_markers(events: DataFrame) -> DataFrame:
     ``min``/``max`` of a struct led by the ordering columns, a fixed-size
     aggregate, so a session of any size is reduced map-side and never
     collected into one task.
+
+    Rows are ordered by event time, then by the other record columns in schema
+    order; nulls sort first and text compares by code point.  ``events`` may lack
+    record columns that are not needed later, and the result then lacks them too.
     """
-    ordered = F.struct(*[F.col(c) for c in _ROW_ORDER])
+    columns = [c for c in LOG_COLUMNS if c in events.columns]
+    ordered = F.struct("event_time", *[c for c in columns if c != "event_time"])
     ends = (
         events.where(F.col("event_time").isNotNull())
         .groupBy("user_id", "session_id")
@@ -118,10 +117,10 @@ def add_session_markers(events: DataFrame) -> DataFrame:
     ).select(
         *[
             (F.col("_type") if c == "type" else F.col(f"_row.{c}")).alias(c)
-            for c in LOG_COLUMNS
+            for c in columns
         ]
     )
-    return events.select(*LOG_COLUMNS).unionByName(markers)
+    return events.select(*columns).unionByName(markers)
 
 
 __all__ = [

@@ -7,13 +7,15 @@ purpose is to write a table or file write it under a fresh workspace (see
 :mod:`loglens.plans.workspace`) and return a read of what they wrote.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import daily, report, sessions, users
+from loglens.operators import activity, daily, report, sessions, users
 from loglens.plans.workspace import new_workspace
 from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA, REJECT_SCHEMA
 from loglens.sources import messages as msg
-from loglens.sources.tables import read_table, scan_logs
+from loglens.sources.tables import read_table, scan_logs, write_log_table
 
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,6 +71,21 @@ def approx_daily_new_users_job(spark: SparkSession, tables_dir: str) -> DataFram
     return users.approx_daily_new_users(log_records(spark, tables_dir))
 
 
+def user_first_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day of every user in the log, and first sign-up day."""
+    return activity.user_first_seen(log_records(spark, tables_dir))
+
+
+def signup_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each sign-up day are active again on each later day."""
+    return activity.signup_retention(log_records(spark, tables_dir))
+
+
+def rolling_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users of the week and the month up to each day."""
+    return activity.rolling_active_users(log_records(spark, tables_dir))
+
+
 # Sessions ----------------------------------------------------------------
 
 
@@ -97,6 +114,11 @@ def daily_avg_session_duration_job(spark: SparkSession, tables_dir: str) -> Data
     return sessions.daily_avg_session_duration(log_records(spark, tables_dir))
 
 
+def purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per day that go from viewing to filling the cart to buying."""
+    return activity.purchase_funnel(log_records(spark, tables_dir))
+
+
 def add_session_markers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Marker-less client logs with a start and end marker per session."""
     return sessions.add_session_markers(app_events(spark, tables_dir))
@@ -104,7 +126,7 @@ def add_session_markers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_events_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report for clients that send no markers."""
-    return daily.daily_stats(sessions.add_session_markers(app_events(spark, tables_dir)))
+    return daily.daily_stats_without_markers(app_events(spark, tables_dir))
 
 
 # Daily report ------------------------------------------------------------
@@ -115,6 +137,15 @@ def daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_stats(log_records(spark, tables_dir))
 
 
+def daily_stats_between_job(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 3, 10), last: dt.date = dt.date(2025, 4, 6)
+) -> DataFrame:
+    """Per-day report for a range of days of the log table, stored by day first."""
+    log_table = new_workspace(spark, "daily-stats-between") + "/log_table"
+    write_log_table(log_records(spark, tables_dir), log_table)
+    return daily.daily_stats_between(scan_logs(spark, log_table, partitioned=True), first, last)
+
+
 def daily_stats_positional_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day report with the three daily lists paired by rank."""
     return daily.daily_stats_positional(log_records(spark, tables_dir))
@@ -170,6 +201,11 @@ def rejected_messages_by_day_job(spark: SparkSession, tables_dir: str) -> DataFr
     return msg.rejected_messages_by_day(log_messages(spark, tables_dir))
 
 
+def daily_arrival_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late the messages of each day arrive."""
+    return msg.daily_arrival_delay(log_messages(spark, tables_dir))
+
+
 def load_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all messages into a new date-partitioned log table and quarantine.
 

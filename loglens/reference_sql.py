@@ -19,6 +19,10 @@ _FILES = {
     "daily_avg_session_duration": "operators/daily_avg_session_duration.sql",
     "daily_stats": "operators/daily_stats.sql",
     "daily_stats_positional": "operators/daily_stats_positional.sql",
+    "user_first_seen": "operators/user_first_seen.sql",
+    "signup_retention": "operators/signup_retention.sql",
+    "rolling_active_users": "operators/rolling_active_users.sql",
+    "purchase_funnel": "operators/purchase_funnel.sql",
     "add_session_markers": "operators/app_events_with_markers.sql",
     "parse_log_messages": "sources/parsed_log_messages.sql",
     "rejected_log_messages": "sources/rejected_log_messages.sql",
@@ -57,6 +61,11 @@ def reference_sql(name: str) -> str:
     """Reference SQL of query ``name``."""
     if name in _FILES:
         return sql_file(name)
+    if name == "daily_arrival_delay":
+        delays = resources.files("loglens").joinpath("sources/daily_arrival_delay.sql").read_text(encoding="utf-8")
+        return over_source(delays, "accepted_messages", sql_file("parse_log_messages"))
+    if name == "daily_stats_between":
+        return f"SELECT * FROM ({sql_file('daily_stats')}) AS d WHERE date BETWEEN DATE '2025-03-10' AND DATE '2025-04-06'"
     if name == "app_events_daily_stats":
         return over_source(sql_file("daily_stats"), "log_records", sql_file("add_session_markers"))
     if name == "analytics_report":
@@ -80,6 +89,8 @@ NAMES = sorted(
     list(_FILES)
     + [
         "app_events_daily_stats",
+        "daily_arrival_delay",
+        "daily_stats_between",
         "analytics_report",
         "analytics_report_positional",
         "report_json",

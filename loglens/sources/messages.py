@@ -5,9 +5,9 @@ is a projection (no shuffle); every row is either accepted or rejected with
 exactly one reason, so loaded plus rejected always equals the input.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from loglens.functions.columns import utc_date
+from loglens.functions.columns import floor_div, utc_date
 from loglens.functions.json_codec import encode_record, number_texts, parse_payload, record_fields, rejection_reason
 from loglens.schema import LOG_COLUMNS, MESSAGE_SCHEMA
 from loglens.sources.tables import with_event_date, write_log_table
@@ -89,6 +89,42 @@ def rejected_messages_by_day(messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_arrival_delay(messages: DataFrame) -> DataFrame:
+    """``date, messages, late_messages, p99_delay_seconds, last_publish_time`` per event day.
+
+    Shows when a day's statistics can be taken as final.  Redelivered messages
+    count once.  Late messages were published on a later day; 99 % of a day's messages
+    had at most the given delay, which is negative for fast client clocks.
+    The percentile is exact: messages are counted by day and delay, and the
+    counts added up.
+    """
+    delay = floor_div(F.unix_micros("publish_time") - F.unix_micros("event_time"), F.lit(1_000_000))
+    counts = (
+        parse_log_messages(messages)
+        .select("message_id", "publish_time", "event_time")
+        .distinct()
+        .groupBy(utc_date("event_time").alias("date"), delay.alias("delay"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(utc_date("publish_time") > utc_date("event_time")).alias("late"),
+            F.max("publish_time").alias("last"),
+        )
+    )
+    day = Window.partitionBy("date")
+    up_to = F.sum("messages").over(day.orderBy("delay"))
+    enough = 100 * up_to >= 99 * F.sum("messages").over(day)
+    return (
+        counts.withColumn("enough", enough)
+        .groupBy("date")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("late").alias("late_messages"),
+            F.min(F.when(F.col("enough"), F.col("delay"))).alias("p99_delay_seconds"),
+            F.max("last").alias("last_publish_time"),
+        )
+    )
+
+
 def accepted_records(decoded: DataFrame) -> DataFrame:
     """Accepted rows of :func:`decode_messages` as log-table rows with ``date``."""
     return with_event_date(accepted_messages(decoded).select(*LOG_COLUMNS))

@@ -19,7 +19,7 @@ RocksDB state store provider.
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.columns import is_signup
+from loglens.functions.columns import is_signup, utc_date
 from loglens.operators.daily import daily_stats
 from loglens.plans.incremental import DerivedTable, upsert_batch
 from loglens.schema import LOG_COLUMNS
@@ -100,6 +100,25 @@ def start_distinct_users(logs: DataFrame, out: str, checkpoint: str, trigger: di
     return _trigger(writer, trigger).start()
 
 
+def start_rejected_counts(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Rejected deliveries per UTC day of publish time and reason, rewritten to ``out`` after every batch.
+
+    There is no watermark: a late delivery still counts for its day.  The state
+    has one row per day and reason.
+    """
+    counts = (
+        rejected_messages(decode_messages(messages))
+        .groupBy(utc_date("publish_time").alias("date"), "reason")
+        .agg(F.count(F.lit(1)).alias("rejected_messages"))
+    )
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(_write_current(out))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, trigger).start()
+
+
 def start_daily_distinct_users(
     logs: DataFrame,
     out: str,

@@ -22,6 +22,7 @@ from loglens.streaming.daily import (
     start_daily_tables,
     start_distinct_users,
     start_live_daily_stats,
+    start_rejected_counts,
 )
 from loglens.streaming.ingest import start_ingest, start_quarantine
 from loglens.streaming.sources import read_log_stream, read_message_stream, table_source
@@ -63,6 +64,23 @@ def stream_rejected_messages_job(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.schema(REJECT_SCHEMA).parquet(f"{ws}/quarantine")
 
 
+def stream_rejected_messages_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine undecodable messages of the stream and keep their daily counts current."""
+    ws = new_workspace(spark, "stream-rejected-by-day")
+    _run(
+        start_quarantine(_messages(spark, tables_dir), f"{ws}/quarantine", f"{ws}/_ck/quarantine"),
+        start_rejected_counts(_messages(spark, tables_dir), f"{ws}/out", f"{ws}/_ck/counts"),
+    )
+    schema = T.StructType(
+        [
+            T.StructField("date", T.DateType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField("rejected_messages", T.LongType()),
+        ]
+    )
+    return read_daily_table(spark, f"{ws}/out", schema)
+
+
 def live_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep daily statistics current from the message stream."""
     ws = new_workspace(spark, "live-daily-stats")

@@ -12,9 +12,14 @@ from loglens.plans import batch
 from loglens.streaming import jobs as streaming
 from tests.compare import canonical, spark_rows
 
+def rejected_by_day(spark, tables_dir):
+    return batch.rejected_messages_by_day_job(spark, tables_dir).withColumnRenamed("rejected", "rejected_messages")
+
+
 PAIRS = {
     streaming.ingest_logs_job: batch.load_log_messages_job,
     streaming.stream_rejected_messages_job: batch.rejected_log_messages_job,
+    streaming.stream_rejected_messages_by_day_job: rejected_by_day,
     streaming.stream_total_users_job: batch.total_users_job,
     streaming.stream_daily_active_users_job: batch.daily_active_users_job,
     streaming.stream_daily_new_users_job: batch.daily_new_users_job,
