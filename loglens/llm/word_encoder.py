@@ -14,8 +14,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 KNOWN_WORDS = 400_000
 #: Letters that are one code point in lower case and in composed form.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"([{_LETTERS}]*)([.,;:!?|*&%$#()]*)")
-_PROBES = ("word", "Straße", "NAÏVE", "thing.", "Été,", "x!?", "***")
+_MARKS = ".,;:!?|*&%$#()"
+_PLAIN = re.compile(rf"[{_LETTERS}]+|[{_MARKS}]+")
+_PROBES = ("word", "Straße", "NAÏVE", "thing.", "Été,", "x!?", "***", "don't.", "3x!", "a-b,", "(x)")
 
 
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -35,6 +36,7 @@ class WordEncoder:
     A tokenizer that drops white space gives a text the ids of its words, one
     after the other.  Natural text repeats its words, so each distinct word of
     a batch is encoded once and the ids of the texts are gathered from those.
+    Punctuation that follows a word counts as a word of its own.
     A tokenizer for which a probe shows otherwise gets the whole texts.
     """
 
@@ -45,53 +47,49 @@ class WordEncoder:
         self.by_word = self._encode("a b\nc") == self._encode("a") + self._encode("b") + self._encode("c")
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = {ord(c): level.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
-        self.shortcut = self.by_word and all(self._plain(*_PLAIN.fullmatch(w).groups()) == self._encode(w) for w in _PROBES)
+        self.shortcut = self.by_word and all(self._probe(word) for word in _PROBES)
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _plain(self, letters: str, marks: str) -> bytes:
-        """Ids of a run of letters and a run of punctuation, straight from the model."""
-        run = letters.lower()
-        tokens = self.model.tokenize(run if run.isascii() else run.translate(self.as_bytes)) if run else []
-        return array("I", [t.id for t in (tokens + self.model.tokenize(marks) if marks else tokens)]).tobytes()
+    def _plain(self, run: str) -> bytes:
+        """Ids of a run of letters or of punctuation, straight from the model."""
+        run = run.lower()
+        return array("I", [t.id for t in self.model.tokenize(run if run.isascii() else run.translate(self.as_bytes))]).tobytes()
+
+    def _probe(self, word: str) -> bool:
+        """Whether the tokenizer, too, treats the parts of ``word`` on their own."""
+        parts = _apart(pa.array([word]))[0].as_py().split(" ")
+        return b"".join(self._plain(p) if _PLAIN.fullmatch(p) else self._encode(p) for p in parts) == self._encode(word)
 
     def _word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            plain = self.shortcut and _PLAIN.fullmatch(word)
-            if not plain:
-                ids = self._encode(word)
-            elif plain[1] and plain[2]:
-                ids = self._word(plain[1].lower()) + self._word(plain[2])
-            else:
-                ids = self._plain(*plain.groups())
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[word] = ids
+        ids = self._plain(word) if self.shortcut and _PLAIN.fullmatch(word) else self._encode(word)
+        if len(self.known) >= KNOWN_WORDS:
+            self.known.clear()
+        self.known[word] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text starts in it (one more entry for the end)."""
         texts = pc.fill_null(texts, "")
         if self.by_word:
-            words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+            texts = pc.replace_substring(texts, "\n", " ")
+            words = pc.split_pattern(_apart(texts) if self.shortcut else texts, " ")
             coded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
-            ids, counts = self._table(coded.dictionary.to_pylist(), self._word)
-            index = coded.indices.to_numpy()
+            known = self.known.get
+            table = [known(word) or self._word(word) for word in coded.dictionary.to_pylist()]
+            found = pa.array(table, pa.large_binary()).take(coded.indices)
         else:
-            ids, counts = self._table(texts.to_pylist(), self._encode)
-            index, bounds = np.arange(len(texts)), np.arange(len(texts) + 1)
-        starts = np.cumsum(counts) - counts
-        sizes = counts[index]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        at = np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], sizes)
-        return ids[at], ends[bounds]
-
-    @staticmethod
-    def _table(keys: list[str], encode) -> tuple[np.ndarray, np.ndarray]:
-        coded = [encode(key) for key in keys]
-        return np.frombuffer(b"".join(coded), "<u4"), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+            found = pa.array(map(self._encode, texts.to_pylist()), pa.large_binary())
+            bounds = np.arange(len(texts) + 1)
+        _, ends, ids = found.buffers()
+        ends = np.frombuffer(ends, np.int64, len(found) + 1) // 4 if len(found) else np.zeros(1, np.int64)
+        return np.frombuffer(ids or b"", "<u4", ends[-1]), ends[bounds]
+
+
+def _apart(texts: pa.Array) -> pa.Array:
+    """``texts`` with a space between each word and the punctuation that ends it."""
+    return pc.replace_substring_regex(texts, rf"([{_LETTERS}])([{_MARKS}]+)( |$)", r"\1 \2\3")
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000):
