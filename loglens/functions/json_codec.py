@@ -100,9 +100,14 @@ def rejection_reason(payload, parsed) -> Column:
     # The reader stops after the first value, so trailing text is checked here.
     # Text after an object can only end in a brace if there is a second one.
     trimmed = F.btrim(p, F.lit(_JSON_WHITESPACE))
-    alone = (F.locate("}", trimmed) == F.length(trimmed)) | F.json_array_length(
-        F.concat(F.lit("["), p, F.lit("]"))
-    ).eqNullSafe(F.lit(1))
+    # In an array, a single object counts one, and two with another element after
+    # it.  A payload that closes the array itself gives the same count both times.
+    def length_with(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), p, F.lit(end)))
+
+    alone = (F.locate("}", trimmed) == F.length(trimmed)) | (
+        length_with("]").eqNullSafe(F.lit(1)) & length_with(",0]").eqNullSafe(F.lit(2))
+    )
     framed = trimmed.startswith("{") & trimmed.endswith("}") & alone
     seconds = typed["event_time"]
     text = as_text["event_time"]
@@ -131,14 +136,29 @@ def number_texts(payload: str, parsed: str) -> Column:
     again with every number outside a string in quotes.  Null for all others.
     """
     some = reduce(or_, [F.coalesce(_fraction(F.col(parsed)[name]), F.lit(False)) for name in TEXT_FIELDS])
+    return F.when(some, parse_numbers_as_text(payload))
+
+
+def parse_numbers_as_text(payload: str) -> Column:
+    """The record with all fields as text and numbers exactly as written."""
     quoted = F.regexp_replace(payload, F.lit(_BARE_NUMBER), F.lit('$1"$2"'))
-    return F.when(some, F.from_json(quoted, _schema(T.StringType(), with_text=True), _READ_OPTIONS))
+    return F.from_json(quoted, _schema(T.StringType(), with_text=True), _READ_OPTIONS)
+
+
+def parse_as_text(payload: str) -> Column:
+    """The record with all fields as text, whatever the type of ``event_time``."""
+    return F.from_json(payload, _schema(T.StringType(), with_text=True), _READ_OPTIONS)
 
 
 def _fraction(text: Column) -> Column:
     return text.rlike(r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$")
 
 
+def text_field(typed: Column, numbers: Column, name: str) -> Column:
+    """Text field ``name`` of a parsed record; fractions as written, from ``numbers``."""
+    return F.when(_fraction(typed[name]), F.coalesce(numbers[name], typed[name])).otherwise(typed[name])
+
+
 def record_fields(parsed, numbers, reason) -> list[Column]:
     """The nine record columns of an accepted payload (null when rejected).
 
@@ -151,7 +171,7 @@ def record_fields(parsed, numbers, reason) -> list[Column]:
         if name == "event_time":
             value = F.timestamp_seconds(typed[name])
         else:
-            value = F.when(_fraction(typed[name]), F.coalesce(F.col(numbers)[name], typed[name])).otherwise(typed[name])
+            value = text_field(typed, F.col(numbers), name)
         fields.append(F.when(accepted, value).alias(name))
     return fields
 
@@ -177,8 +197,11 @@ __all__ = [
     "MALFORMED_JSON",
     "MISSING_EVENT_TIME",
     "number_texts",
+    "parse_as_text",
+    "parse_numbers_as_text",
     "parse_payload",
     "record_fields",
     "rejection_reason",
     "encode_record",
+    "text_field",
 ]

@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import activity, daily, report, sessions, users
+from loglens.plans.erasure import erase_users
 from loglens.plans.workspace import new_workspace
 from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA, REJECT_SCHEMA
 from loglens.sources import messages as msg
+from loglens.sources.recovery import recover_rejected_messages
 from loglens.sources.tables import read_table, scan_logs, write_log_table
 
 
@@ -221,6 +223,22 @@ def load_log_messages_quarantine(spark: SparkSession, workspace: str) -> DataFra
     return spark.read.schema(REJECT_SCHEMA).parquet(f"{workspace}/quarantine")
 
 
+def recover_rejected_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all messages, then mend what went to quarantine; returns the recovered rows."""
+    ws = new_workspace(spark, "recover-rejected-messages")
+    msg.load_log_messages(log_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine")
+    return recover_rejected_messages(spark, f"{ws}/quarantine", f"{ws}/log_table")
+
+
+def erase_users_job(
+    spark: SparkSession, tables_dir: str, user_ids: tuple[str, ...] = ("7d3f9a2e-41c8-4b6a-9e05-c2a18f64b3d0",)
+) -> DataFrame:
+    """Store the log table by day, then erase the given users, by default the demo account."""
+    log_table = new_workspace(spark, "erase-users-log-table")
+    write_log_table(log_records(spark, tables_dir), log_table)
+    return erase_users(spark, log_table, list(user_ids))
+
+
 def encode_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serialise the log table as JSON messages, written as text files."""
     out = new_workspace(spark, "encode-log-messages") + "/messages"

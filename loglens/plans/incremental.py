@@ -31,7 +31,7 @@ BATCH_LOG_SCHEMA = T.StructType(LOG_TABLE_SCHEMA.fields + [T.StructField("batch_
 DerivedTable = tuple[Callable[[DataFrame], DataFrame], str]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -43,7 +43,7 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
 def append_batch(rows: DataFrame, log_table: str, batch_id: int) -> None:
     """Idempotently add ``rows`` (log records) to the log table as load ``batch_id``."""
     dated = with_event_date(rows).select(*LOG_COLUMNS, "date").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _overwrite_partitions(dated.hint("rebalance", "date"), log_table, "date", "batch_id")
+    overwrite_partitions(dated.hint("rebalance", "date"), log_table, "date", "batch_id")
 
 
 def read_batched_logs(spark: SparkSession, log_table: str, days: list) -> DataFrame:
@@ -74,7 +74,7 @@ def refresh_days(spark: SparkSession, log_table: str, days: list, derived: list[
     for operator, path in derived:
         result = operator(logs)
         cols = [c for c in result.columns if c != "date"]
-        _overwrite_partitions(result.select(*cols, "date"), path, "date")
+        overwrite_partitions(result.select(*cols, "date"), path, "date")
 
 
 def upsert_batch(

@@ -29,6 +29,7 @@ _FILES = {
     "rejected_messages_by_day": "sources/rejected_messages_by_day.sql",
     "load_log_messages": "sources/loaded_log_messages.sql",
     "encode_log_messages": "sources/encoded_log_messages.sql",
+    "erase_users": "plans/logs_without_erased_users.sql",
 }
 
 

@@ -36,6 +36,8 @@ CASES = [
     ('{"event_time":1709287200} trailing', "malformed_json"),
     ('{"event_time":1709287200}}', "malformed_json"),
     ('{"event_time":1709287200} garbage }', "malformed_json"),
+    ('{"event_time":1709287200}] [{"event_time":5}', "malformed_json"),
+    ('{"event_time":1709287200},0] [{"event_time":5}', "malformed_json"),
     ('{"event_time":1709287200}{"event_time":1709287201}', "malformed_json"),
     ('{"event_time":1709287200,"device":{"os":"x"}}', None),
     ('{"event_time":1709287200,}', "malformed_json"),
