@@ -25,7 +25,10 @@ from .word_encoder import KNOWN_WORDS, slices
 #: Words a text needs, and hundredths of its words that may lie in repeated 3-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Width of the bands: spreads (from the lower to the upper quartile) off the median.
-SPREADS = 4.0
+#: The narrowest whole number that loses under 1 % of the good texts among labelled ones.
+SPREADS = 3.0
+#: Tokens over which variety is measured; every text with enough words has as many.
+WINDOW = LEAST_WORDS
 #: Share of byte tokens that any text may have, whatever is usual for its language.
 SPARE_BYTES = 0.05
 SYMBOLS = "#*$%&|<>"
@@ -77,6 +80,25 @@ def repeated_words(words: np.ndarray) -> int:
     return int(inside.sum())
 
 
+def token_entropy(tokens: np.ndarray) -> float:
+    """Mean entropy of the tokens in windows of ``WINDOW``, as a share of its greatest value.
+
+    The entropy of a whole text depends on its length, that of equal windows doesn't.
+    They lie side by side; the last one ends with the text and may overlap the one before.
+    """
+    width = min(WINDOW, len(tokens))
+    if width < 2:
+        return 0.0
+    windows = tokens[: len(tokens) // width * width].reshape(-1, width)
+    if len(tokens) % width:
+        windows = np.vstack([windows, tokens[-width:]])
+    windows = np.sort(windows, axis=1)
+    first = np.ones(windows.shape, bool)
+    first[:, 1:] = windows[:, 1:] != windows[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(first), windows.size))
+    return float((counts * np.log2(width / counts)).sum() / (windows.size * np.log2(width)))
+
+
 def _measure(texts: pa.Array, vocabulary: Pieces) -> dict[str, list]:
     """Counts and vocabulary measures of each text."""
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
@@ -92,9 +114,6 @@ def _measure(texts: pa.Array, vocabulary: Pieces) -> dict[str, list]:
         chars = len(text) - sum(map(text.count, WHITE_SPACE))
         lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
         tokens = np.frombuffer(b"".join(map(ids.__getitem__, own.tolist())), "<u4")
-        counts = np.bincount(tokens) if len(tokens) else np.zeros(0)
-        share = counts[counts > 0] / max(1, len(tokens))
-        entropy = float(-(share * np.log2(share)).sum()) / np.log2(len(tokens)) if len(tokens) > 1 else 0.0
         values = (
             len(own),
             chars,
@@ -103,7 +122,7 @@ def _measure(texts: pa.Array, vocabulary: Pieces) -> dict[str, list]:
             repeated_words(own),
             chars / len(tokens) if len(tokens) else 0.0,
             float(vocabulary.is_byte[tokens].mean()) if len(tokens) else 0.0,
-            float(entropy),
+            token_entropy(tokens),
         )
         for column, value in zip(rows.values(), values):
             column.append(value)
@@ -116,9 +135,8 @@ def judge_fertility(docs: DataFrame, vocabulary: str, spreads: float = SPREADS)
     Words are what ASCII white space separates.  A text fails the base rules with
     fewer than 50 words, or if over half its words lie in repeated 3-word
     windows.  Others are kept if their measures lie in the bands of their
-    language: characters per token at least, and token entropy (over its
-    greatest value for the length) at least, ``spreads`` quartile spreads below
-    the median; byte tokens at most as far above it, or ``SPARE_BYTES``.  The
+    language: characters per token at least, and token entropy (see
+    ``token_entropy``) at least, ``spreads`` quartile spreads below the median; byte tokens at most as far above it, or ``SPARE_BYTES``.  The
     bands come from all texts of the language that pass the base rules.
 
     Returns doc_id, n_words, word_chars (code points in words), n_symbols,

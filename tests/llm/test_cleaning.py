@@ -113,6 +113,18 @@ def test_fertility_counts_and_verdicts(spark, texts):
     ]
 
 
+def test_texts_of_few_different_tokens_stand_out_at_any_length(spark):
+    draw = random.Random(5)
+    words = [a + b for a in "sun moon star wind rain snow fire wood iron gold".split() for b in "light fall field house man way side stone".split()]
+    usual = [" ".join(draw.choices(words, k=draw.choice([60, 100, 400, 2000, 5000]))) for _ in range(100)]
+    # Made-up text of few words in random order, so that hardly any three of them repeat.
+    dull = [" ".join(draw.choices(draw.sample(words, 12), k=60)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(usual + dull)], "doc_id long, text string, lang string")
+    got = judge_fertility(docs, piece_path()).orderBy("doc_id").collect()
+    assert not any(r["base_failed"] for r in got[100:]) and not any(r["kept"] for r in got[100:])
+    assert sum(r["kept"] for r in got[:100] if not r["base_failed"]) >= 0.9 * sum(not r["base_failed"] for r in got[:100]) > 30
+
+
 def test_toxicity_is_learnt_from_documents_and_found_in_sentences(spark):
     draw = random.Random(6)
     texts, toxic = [], []
