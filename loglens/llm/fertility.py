@@ -1,14 +1,18 @@
-"""Quality rules on how well a public vocabulary fits a text.
+"""Quality rules on how well public vocabularies fit a text.
 
 A tokenizer spends few, varied tokens on the prose that its vocabulary was made
 from.  Text that is broken, encoded or padded with symbols takes more tokens per
 character, falls back to single bytes, or uses few different tokens.  What is
 usual differs between languages, so each language has its own bands, drawn from
-all its documents.
+all its documents.  A second vocabulary, made from many languages, also fits those
+that the first one can only spell.
 """
 
+import base64
 import os
+import unicodedata
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +38,9 @@ WINDOW = LEAST_WORDS
 SPARE_BYTES = 0.05
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
-MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+MEASURES = ("chars_per_token", "byte_share", "token_entropy", "chars_per_multi_token")
+#: Where the multilingual vocabulary splits a text before it looks for tokens.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def piece_path(folder: str | None = None) -> str:
@@ -41,6 +48,11 @@ def piece_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def multilingual_path(folder: str | None = None) -> str:
+    """A vocabulary of many languages in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 class Pieces:
     """Token ids of words under a vocabulary with byte fallback; frequent words are kept."""
 
@@ -59,10 +71,37 @@ class Pieces:
         return found
 
 
+class TokenCounts:
+    """Numbers of tokens of words under a byte-level vocabulary; frequent words are kept."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.model = tiktoken.Encoding("multilingual", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.known: dict[str, int] = {}
+
+    def count(self, words: list[str]) -> np.ndarray:
+        new = {w: len(self.model.encode_ordinary(f" {w}")) for w in words if w not in self.known}
+        found = np.array([new[w] if w in new else self.known[w] for w in words], np.int64)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+        self.known.update(new)
+        return found
+
+
 @lru_cache(maxsize=1)
-def pieces(path: str) -> Pieces:
-    """The worker's vocabulary, kept between tasks."""
-    return Pieces(path)
+def vocabularies(path: str, multilingual: str) -> tuple[Pieces, TokenCounts]:
+    """The worker's vocabularies, kept between tasks."""
+    return Pieces(path), TokenCounts(multilingual)
+
+
+def script(text: str | None) -> str:
+    """The script of most letters of ``text``, as Unicode names it; empty without letters."""
+    found: Counter[str] = Counter()
+    for char, count in Counter(text or "").items():
+        if char.isalpha():
+            found[unicodedata.name(char, "").split(" ")[0]] += count
+    return max(found, key=lambda name: (found[name], name), default="")
 
 
 def repeated_words(words: np.ndarray) -> int:
@@ -99,12 +138,12 @@ def token_entropy(tokens: np.ndarray) -> float:
     return float((counts * np.log2(width / counts)).sum() / (windows.size * np.log2(width)))
 
 
-def _measure(texts: pa.Array, vocabulary: Pieces) -> dict[str, list]:
+def _measure(texts: pa.Array, vocabulary: Pieces, multilingual: TokenCounts) -> dict[str, list]:
     """Counts and vocabulary measures of each text."""
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
     kinds, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    ids = vocabulary.encode(kinds)
+    ids, multi_tokens = vocabulary.encode(kinds), multilingual.count(kinds)
     real = np.array([kind != "" for kind in kinds], bool)
     rows: dict[str, list] = {name: [] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES)}
     for text, start, end in zip(texts.to_pylist(), bounds[:-1], bounds[1:]):
@@ -123,37 +162,42 @@ def _measure(texts: pa.Array, vocabulary: Pieces) -> dict[str, list]:
             chars / len(tokens) if len(tokens) else 0.0,
             float(vocabulary.is_byte[tokens].mean()) if len(tokens) else 0.0,
             token_entropy(tokens),
+            chars / int(multi_tokens[own].sum()) if len(own) else 0.0,
         )
         for column, value in zip(rows.values(), values):
             column.append(value)
     return rows
 
 
-def judge_fertility(docs: DataFrame, vocabulary: str, spreads: float = SPREADS) -> DataFrame:
+def judge_fertility(docs: DataFrame, vocabulary: str, spreads: float = SPREADS, multilingual: str | None = None) -> DataFrame:
     """Measure every text of ``docs`` (doc_id, text, lang) and say which to keep.
 
     Words are what ASCII white space separates.  A text fails the base rules with
     fewer than 50 words, or if over half its words lie in repeated 3-word
     windows.  Others are kept if their measures lie in the bands of their
-    language: characters per token at least, and token entropy (see
+    language: characters per token (under ``vocabulary`` and under ``multilingual``,
+    by default the one of ``multilingual_path``) at least, and token entropy (see
     ``token_entropy``) at least, ``spreads`` quartile spreads below the median; byte tokens at most as far above it, or ``SPARE_BYTES``.  The
     bands come from all texts of the language that pass the base rules.
 
     Returns doc_id, n_words, word_chars (code points in words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier one), n_repeat_words,
     base_failed, kept, and the measures.  A null text has no words.  Texts without
-    a language share bands.  Other columns are ignored.
+    a language share bands with those of the same script.  Other columns are ignored.
     """
+    multilingual = multilingual or multilingual_path()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pieces(vocabulary)
+        known = vocabularies(vocabulary, multilingual)
         for batch in batches:
             for rows in slices(batch, "text", 4_000_000):
-                yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "lang": rows["lang"], **_measure(rows["text"], known)})
+                pairs = zip(rows["lang"].to_pylist(), rows["text"])
+                group = pa.array([lang or f"script {script(text.as_py())}" for lang, text in pairs], pa.string())
+                yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "lang": group, **_measure(rows["text"], *known)})
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     shares = ", ".join(f"{name} double" for name in MEASURES)
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "lang", "text")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measured = stored(
         texts.mapInArrow(measure, f"doc_id long, lang string, {counts}, {shares}").withColumn("base_failed", failed), "fertility"
@@ -167,6 +211,7 @@ def judge_fertility(docs: DataFrame, vocabulary: str, spreads: float = SPREADS)
 
     inside = (
         (F.col("chars_per_token") >= limit("chars_per_token", -1))
+        & (F.col("chars_per_multi_token") >= limit("chars_per_multi_token", -1))
         & (F.col("token_entropy") >= limit("token_entropy", -1))
         & (F.col("byte_share") <= F.greatest(limit("byte_share", 1), F.lit(SPARE_BYTES)))
     )

@@ -125,6 +125,20 @@ def test_texts_of_few_different_tokens_stand_out_at_any_length(spark):
     assert sum(r["kept"] for r in got[:100] if not r["base_failed"]) >= 0.9 * sum(not r["base_failed"] for r in got[:100]) > 30
 
 
+def test_texts_without_a_language_are_compared_within_their_script(spark):
+    draw = random.Random(7)
+    latin = "the house of many small green words stands near water and old trees where people often walk together".split()
+    cyrillic = "дом стоит возле старой воды где люди часто гуляют вместе под большими зелёными деревьями и долго говорят".split()
+    usual = [" ".join(draw.choices(words, k=200)) for words in (latin, cyrillic) for _ in range(40)]
+    # Made-up junk: words with symbols stuck on.
+    junk = [" ".join(word + draw.choice(["***", "&&&", "%%%"]) for word in draw.choices(latin, k=200)) for _ in range(5)]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(usual + junk)], "doc_id long, text string, lang string")
+    got = judge_fertility(docs, piece_path()).orderBy("doc_id").collect()
+    assert not any(r["base_failed"] or r["kept"] for r in got[80:])
+    assert all(sum(r["kept"] for r in part) >= 36 for part in (got[:40], got[40:80]))
+    assert min(r["chars_per_multi_token"] for r in got[40:80]) > max(r["chars_per_token"] for r in got[40:80])
+
+
 def test_toxicity_is_learnt_from_documents_and_found_in_sentences(spark):
     draw = random.Random(6)
     texts, toxic = [], []
