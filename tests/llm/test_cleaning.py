@@ -177,6 +177,16 @@ def test_mixing_reaches_the_weights(spark):
     assert mixed.columns == docs.columns and mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_raises_a_tiny_source_to_its_weight(spark):
+    rows = [(i, f"text {i:04d}", "small" if i % 100 == 0 else "big") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = Counter((r["source"], r["doc_id"]) for r in mix_sources(docs, {"big": 0.5, "small": 0.5}).collect())
+    small = [n for (source, _), n in copies.items() if source == "small"]
+    # 50 documents with a mean of 50 copies each, whose variance is 50, too.
+    assert len(small) == 50 and abs(sum(small) - 2500) < 250 and abs(sum(copies.values()) - 5000) < 400
+    assert 20 < sum((n - 50) ** 2 for n in small) / 50 < 100
+
+
 def test_urls_follow_the_longest_rule_and_then_the_models(spark):
     draw = random.Random(8)
     good = [f"https://site{i}.good.org/news/{draw.randrange(999)}" for i in range(150)]
