@@ -22,15 +22,24 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep lines that ten or more documents share only where they first occur."""
-    cleaned = line_dedup.drop_repeated_lines(docs, min_docs=10, keep_first=True)
+    return _without_lines(docs, min_docs=10)
+
+
+def _without_lines(docs: DataFrame, **limits: int) -> DataFrame:
+    cleaned = line_dedup.drop_repeated_lines(docs, keep_first=True, **limits)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies, and every document without words."""
+    """Keep one document of each group of near-copies, and every document without words.
+
+    Lines of over 50 words that the others still share stay only where they first
+    occur.  They go after the near-copies, which are recognised by such lines.
+    """
     groups = near_dedup.near_duplicate_groups(docs, words=5, percent=80)
     dropped = stored(groups.where("not kept").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(*docs.columns)
+    distinct = stored(docs.join(small_side(dropped), "doc_id", "left_anti").select(*docs.columns), "distinct-documents")
+    return _without_lines(distinct, min_docs=2, least_words=51)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -36,8 +36,10 @@ def line_key(line: str) -> bytes:
     return line.strip(WHITE_SPACE).encode("utf-8", "surrogatepass").lower()
 
 
-def line_keys(text: str | None) -> list[bytes]:
-    return [line_key(line) for line in (text or "").split("\n")]
+def line_keys(text: str | None, least_words: int = 0) -> list[bytes]:
+    """The key of each line, left empty for lines of fewer than ``least_words`` words."""
+    keys = [line_key(line) for line in (text or "").split("\n")]
+    return [key if len(key.split()) >= least_words else b"" for key in keys] if least_words else keys
 
 
 class SeenTwice:
@@ -76,6 +78,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     min_docs: int = 10,
     keep_first: bool = False,
+    least_words: int = 0,
     filter_bits: int = FILTER_BITS,
     broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
@@ -83,7 +86,7 @@ def drop_repeated_lines(
 
     Lines are what stands between line feeds; they are equal if their keys are
     (see ``line_key``).  Lines without any character but white space always
-    stay.  With ``keep_first``, the first occurrence of a repeated line stays too:
+    stay, and so do lines of fewer than ``least_words`` words.  With ``keep_first``, the first occurrence of a repeated line stays too:
     in the document with the least doc_id (null last), the first such line.
 
     Returns the columns of ``docs`` with ``text`` rewritten, and n_lines (before)
@@ -92,8 +95,8 @@ def drop_repeated_lines(
     that share a doc_id are treated alike.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    suspects = docs.sparkSession.sparkContext.broadcast(_seen_twice(texts, filter_bits))
-    repeated = stored(_count(texts, suspects, min_docs), "repeated-lines")
+    suspects = docs.sparkSession.sparkContext.broadcast(_seen_twice(texts, filter_bits, least_words))
+    repeated = stored(_count(texts, suspects, min_docs, least_words), "repeated-lines")
     schema = T.StructType([f for f in docs.schema if f.name not in ("n_lines", "n_dropped")])
     result = T.StructType([*schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     columns = [F.col(f"`{name}`") for name in schema.names]
@@ -111,7 +114,7 @@ def drop_repeated_lines(
 
     first_here = F.when(F.col("first.doc_id").eqNullSafe(F.col("doc_id")), F.col("first.line")).otherwise(F.lit(-1))
     marked = (
-        texts.mapInArrow(_suspects(suspects, each=True), _FOUND)
+        texts.mapInArrow(_suspects(suspects, least_words, each=True), _FOUND)
         .select("key", "doc_id")
         .join(repeated, "key")
         .groupBy(F.col("doc_id").alias("_marked_id"))
@@ -153,14 +156,14 @@ def _rewriter(find: Callable, keep_first: bool, names: list[str]) -> Callable:
     return rewrite
 
 
-def _seen_twice(texts: DataFrame, bits: int) -> np.ndarray:
+def _seen_twice(texts: DataFrame, bits: int, least_words: int) -> np.ndarray:
     """The merged filter of lines that more than one document may have."""
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, hashes = SeenTwice(bits), []
         for batch in batches:
             for text in batch["text"].to_pylist():
-                hashes.extend(map(xxh3_64_intdigest, set(line_keys(text)) - {b""}))
+                hashes.extend(map(xxh3_64_intdigest, set(line_keys(text, least_words)) - {b""}))
                 if len(hashes) > 100_000:
                     seen.add(np.array(hashes, np.uint64))
                     hashes.clear()
@@ -192,7 +195,7 @@ def _filter_parts(parts) -> Iterator[pa.RecordBatch]:
 _FOUND = "key binary, n_docs long, doc_id long, line long"
 
 
-def _suspects(suspects: Broadcast, each: bool = False) -> Callable:
+def _suspects(suspects: Broadcast, least_words: int, each: bool = False) -> Callable:
     """Lines in the filter, counted per task, with their first occurrence there; or ``each`` document's."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +209,7 @@ def _suspects(suspects: Broadcast, each: bool = False) -> Callable:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 first: dict[bytes, int] = {}
-                for i, key in enumerate(line_keys(text)):
+                for i, key in enumerate(line_keys(text, least_words)):
                     first.setdefault(key, i)
                 first.pop(b"", None)
                 if not first:
@@ -228,7 +231,7 @@ def _suspects(suspects: Broadcast, each: bool = False) -> Callable:
     return find
 
 
-def _count(texts: DataFrame, suspects: Broadcast, min_docs: int) -> DataFrame:
+def _count(texts: DataFrame, suspects: Broadcast, min_docs: int, least_words: int) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line"))
-    found = texts.mapInArrow(_suspects(suspects), _FOUND)
+    found = texts.mapInArrow(_suspects(suspects, least_words), _FOUND)
     return found.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), first.alias("first")).where(F.col("n_docs") >= min_docs)
