@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .word_encoder import encoder, slices
+from .word_encoder import WordEncoder, encoder, slices
 
 #: Characters after which a leaf ends, at the next space or line feed.
 LEAF_CHARS = 256
@@ -71,14 +71,22 @@ def cut_runs(text: str, size: int = LEAF_CHARS) -> list[str]:
     return [*runs, text[start:]]
 
 
+def _word_encoder(vocabulary: str) -> WordEncoder:
+    words = encoder(vocabulary)
+    if not words.by_word:
+        raise ValueError(f"{vocabulary} gives a word other tokens after a space, so runs can't be counted on their own")
+    return words
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with n_tokens and count_tree, which replace columns of these names.
 
-    A null text has no tokens.  The tokenizer must treat words independently.
+    A null text has no tokens.  The tokenizer must treat words independently;
+    with any other the job fails, since its counts could not follow edits.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(vocabulary)
+        words = _word_encoder(vocabulary)
         for batch in batches:
             for rows in slices(batch, "text"):
                 runs = [cut_runs(text or "") for text in rows["text"].to_pylist()]
@@ -108,7 +116,7 @@ def apply_edits(counted: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(vocabulary)
+        words = _word_encoder(vocabulary)
         for batch in batches:
             for rows in slices(batch, "text"):
                 texts, trees, changes = [], [], []

@@ -31,6 +31,9 @@ _FLOOR = np.uint64(1 << 32)
 _TOP = np.uint64(1 << 48)
 _WORD = np.uint64(16)
 _PAIRS = 1 << 18
+#: Counts are halved once their sum passes this.  With the weight of both guesses, at most
+#: 16 times the sum each, shares then always fit the narrowest interval.
+_MOST_COUNTED = 1 << 25
 #: Length of a run of right guesses after a wrong (first four) or right guess, by its length before.
 _RUN = np.array([0, 0, 0, 0, 1, 2, 3, 3], np.int32)
 
@@ -59,6 +62,8 @@ class _Model:
                 self.right[order] += tally[4:]
                 outcomes.clear()
             self.recent.clear()
+            if self.counts.sum() > _MOST_COUNTED:
+                self.counts = np.maximum(self.counts >> 1, 1)
         self.below = np.concatenate(([0], np.cumsum(self.counts)))
         self.total = self.below[-1]
         share = self.right / (self.right + self.wrong)

@@ -46,6 +46,14 @@ def test_blocks_round_trip(size):
         assert (decode_block(encode_block(ids.astype("<u4"))) == ids).all()
 
 
+def test_a_block_far_longer_than_usual_round_trips():
+    draw = np.random.default_rng(5)
+    ids = np.where(draw.random(12_000_000) < 0.03, draw.integers(0, 49_000, 12_000_000), 7).astype("<u4")
+    block = encode_block(ids)
+    assert len(block) < 0.05 * ids.nbytes
+    assert (decode_block(block) == ids).all()
+
+
 def test_repetition_is_compressed_and_damage_is_noticed():
     block = encode_block((np.arange(100_000) % 500).astype("<u4"))
     assert len(block) < 100_000
@@ -118,3 +126,8 @@ def test_empty_tables(spark, docs):
     assert read_token_files(spark, path).count() == 0
     assert pack_documents(none, tokenizer_path(), 1).count() == 0
     assert count_tokens(none, tokenizer_path()).count() == 0
+
+
+def test_counts_need_a_tokenizer_that_treats_words_on_their_own(spark, docs):
+    with pytest.raises(Exception, match="counted on their own"):
+        count_tokens(docs, tokenizer_path(name="byte_bpe_50k.json")).collect()
