@@ -57,8 +57,8 @@ class ToxicityModel:
     def sentences(self, text: str | None) -> list[tuple[int, int, float]]:
         """Start, end and probability of each sentence with a word that the model weighs."""
         found = []
-        for sentence in _SENTENCE.finditer((text or "").lower()):
-            weighed = {f for word in _WORD.findall(sentence[0]) for f in self._weighed(word)}
+        for sentence in _SENTENCE.finditer(text or ""):
+            weighed = {f for word in _WORD.findall(sentence[0].lower()) for f in self._weighed(word)}
             if weighed:
                 found.append((*sentence.span(), _probability(self.bias + sum(self.weights[f] for f in sorted(weighed)))))
         return found

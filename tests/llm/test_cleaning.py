@@ -14,7 +14,7 @@ from loglens.llm.fertility import judge_fertility, piece_path
 from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.mixing import mix_sources
 from loglens.llm.near_dedup import near_duplicate_groups
-from loglens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from loglens.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from loglens.llm.url_filter import filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, key string"
@@ -139,6 +139,12 @@ def test_texts_without_a_language_are_compared_within_their_script(spark):
     assert min(r["chars_per_multi_token"] for r in got[40:80]) > max(r["chars_per_token"] for r in got[40:80])
 
 
+def test_sentence_places_hold_in_the_text_as_written():
+    text = "İİİİ ok. BAD word"  # the first letters become two characters each in lower case
+    (start, end, _), = ToxicityModel({"bad\n": 9.0}, -4.0).sentences(text)
+    assert text[start:end] == " BAD word"
+
+
 def test_toxicity_is_learnt_from_documents_and_found_in_sentences(spark):
     draw = random.Random(6)
     texts, toxic = [], []
