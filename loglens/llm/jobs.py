@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loglens.plans.workspace import new_workspace
 
-from . import exact_dedup, fertility, line_dedup, mixing, near_dedup, packing, token_files, toxicity, url_filter
+from . import exact_dedup, fertility, importance, line_dedup, mixing, near_dedup, packing, secrets, token_files, toxicity, url_filter
 from .storage import documents
 from .word_encoder import tokenizer_path
 
@@ -15,6 +15,9 @@ END_ID, PACK_END_ID = 2, 1
 ALLOWED = ["com/", "www.example.com/en/"]
 BLOCKED = ["example.com/en/", "net/es/", "net/fr/"]
 
+#: How many hundredths of the documents are drawn for their likeness to the benchmark, and the seed of the draw.
+DRAWN_PERCENT, DRAW_SEED = 10, 2024
+
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as compressed token ids, read them back and list where each lies."""
@@ -76,3 +79,25 @@ def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find all documents that repeat another's text up to white space."""
     return exact_dedup.exact_duplicates(documents(spark, tables_dir))
+
+
+def resampling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of all documents, preferring those that resemble the benchmark's texts."""
+    target = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return importance.resample(documents(spark, tables_dir), target, DRAWN_PERCENT, DRAW_SEED)
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the secrets in all documents: how many of each known form, and where all of them lie."""
+    forms = [form[0] for form in secrets.FORMS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+    counts = [F.size(of([form])).cast("long").alias(f"n_{form}") for form in forms]
+    return secrets.find_secrets(documents(spark, tables_dir)).select(
+        "doc_id", *counts, F.sha2(listed(of(forms)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
