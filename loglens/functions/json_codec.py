@@ -130,12 +130,12 @@ def rejection_reason(payload, parsed) -> Column:
 
 
 def number_texts(payload: str, parsed: str) -> Column:
-    """Text fields as written, for payloads where one may be a fraction.
+    """Text fields as written, for payloads where one may be a rewritten number.
 
-    The reader rewrites such numbers (4.20 becomes 4.2), so the payload is read
+    The reader rewrites some numbers (see :func:`_rewritten`), so the payload is read
     again with every number outside a string in quotes.  Null for all others.
     """
-    some = reduce(or_, [F.coalesce(_fraction(F.col(parsed)[name]), F.lit(False)) for name in TEXT_FIELDS])
+    some = reduce(or_, [F.coalesce(_rewritten(F.col(parsed)[name]), F.lit(False)) for name in TEXT_FIELDS])
     return F.when(some, parse_numbers_as_text(payload))
 
 
@@ -150,13 +150,18 @@ def parse_as_text(payload: str) -> Column:
     return F.from_json(payload, _schema(T.StringType(), with_text=True), _READ_OPTIONS)
 
 
-def _fraction(text: Column) -> Column:
-    return text.rlike(r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$")
+def _rewritten(text: Column) -> Column:
+    """Whether ``text`` may stand for a number that was written otherwise.
+
+    A fraction or exponent is spelt anew (4.20 becomes 4.2), -0 becomes 0, and a
+    number too large for a double becomes "Infinity" with its quotes.
+    """
+    return text.rlike(r'^(-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|0|"-?Infinity")$')
 
 
 def text_field(typed: Column, numbers: Column, name: str) -> Column:
-    """Text field ``name`` of a parsed record; fractions as written, from ``numbers``."""
-    return F.when(_fraction(typed[name]), F.coalesce(numbers[name], typed[name])).otherwise(typed[name])
+    """Text field ``name`` of a parsed record; rewritten numbers as they were, from ``numbers``."""
+    return F.when(_rewritten(typed[name]), F.coalesce(numbers[name], typed[name])).otherwise(typed[name])
 
 
 def record_fields(parsed, numbers, reason) -> list[Column]:

@@ -131,7 +131,7 @@ def test_encode_rounds_time_down_and_keeps_null_time(spark):
     assert reasons == ["missing_event_time"]
 
 
-@pytest.mark.parametrize("number", ["4.20", "1e3", "-1.50E+02", "42", "0.10"])
+@pytest.mark.parametrize("number", ["4.20", "1e3", "-1.50E+02", "42", "0.10", "-0", "0", "-0.0", "1E400", "-1e999"])
 def test_numbers_in_text_fields_keep_their_json_text(spark, number):
     # Made-up payload with a quoted look-alike and an escaped quote beside the number.
     payload = '{"event_time":1709287200,"page":"a \\"7.10\\" b","user_id":%s,"city":"5.50"}' % number
