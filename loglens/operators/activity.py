@@ -32,6 +32,25 @@ def user_first_seen(logs: DataFrame) -> DataFrame:
     )
 
 
+def user_streaks(logs: DataFrame) -> DataFrame:
+    """``user_id, first_day, last_day, active_days``: runs of consecutive days with a row of the user.
+
+    Days of a run are as far apart as their numbers in the order of the user's days,
+    so their difference names the run.
+    """
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
+    return (
+        with_event_date(logs)
+        .where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
+        .select("user_id", "date")
+        .distinct()
+        .withColumn("run", F.date_sub("date", number))
+        .groupBy("user_id", "run")
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).alias("active_days"))
+        .drop("run")
+    )
+
+
 def signup_retention(logs: DataFrame) -> DataFrame:
     """``signup_date, days_after, new_users, active_users``.
 

@@ -9,7 +9,7 @@ user or day never materialises as one large group.
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from loglens.functions.columns import floor_div, is_marker, is_signup, seconds_between
 from loglens.operators.sessions import add_session_markers, daily_avg_session_duration
@@ -207,3 +207,23 @@ def approx_daily_stats(logs: DataFrame, lg_k: int = SKETCH_BITS) -> DataFrame:
         "new_user_count",
     )
     return _finish(per_day).select(*DAILY_STATS_COLUMNS)
+
+
+def unusual_days(stats: DataFrame, times: int = 5) -> DataFrame:
+    """``date, metric, value, expected``: what was unusual about which day of ``stats``.
+
+    A day is compared with all days of its weekday.  ``expected`` is the median of
+    the metric over these, and the usual difference is the median of their distances
+    from it.  Neither moves much with a few odd days.  A day is unusual if it is off by
+    more than ``times`` the usual difference.
+    """
+    metrics = [name for name in DAILY_STATS_COLUMNS if name != "date"]
+    alike = Window.partitionBy("metric", F.dayofweek("date"))
+    off = F.abs(F.col("value") - F.col("expected"))
+    return (
+        stats.unpivot("date", metrics, "metric", "value")
+        .withColumn("expected", F.median("value").over(alike))
+        .withColumn("usual", F.median(off).over(alike))
+        .where(off > times * F.col("usual"))
+        .drop("usual")
+    )

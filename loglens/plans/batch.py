@@ -11,11 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import activity, daily, report, sessions, users
+from loglens.operators import activity, daily, paths, pauses, places, report, sessions, summaries, users
+from loglens.plans.accounts import linked_accounts
 from loglens.plans.erasure import erase_users
-from loglens.plans.workspace import new_workspace
+from loglens.plans.workspace import new_workspace, stored
 from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA, REJECT_SCHEMA
 from loglens.sources import messages as msg
+from loglens.sources.cleaning import clean_log_table
 from loglens.sources.recovery import recover_rejected_messages
 from loglens.sources.tables import read_table, scan_logs, write_log_table
 
@@ -88,6 +90,29 @@ def rolling_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.rolling_active_users(log_records(spark, tables_dir))
 
 
+def user_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days on which a user was active."""
+    return activity.user_streaks(log_records(spark, tables_dir))
+
+
+def user_overlap_between_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that each two weeks have and share, from one stored sketch per day."""
+    per_day = stored(summaries.daily_users(log_records(spark, tables_dir)), "daily-users")
+    return summaries.user_overlap(per_day, summaries.weeks(per_day)).withColumnsRenamed(
+        {"first": "first_week", "second": "second_week"}
+    )
+
+
+def linked_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids that share sessions, each with the least id of its group."""
+    return linked_accounts(log_records(spark, tables_dir))
+
+
+def users_by_place_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users and new users per country, region and city, with totals."""
+    return places.users_by_place(log_records(spark, tables_dir))
+
+
 # Sessions ----------------------------------------------------------------
 
 
@@ -121,6 +146,32 @@ def purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.purchase_funnel(log_records(spark, tables_dir))
 
 
+def session_length_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of session length per week, from one stored sketch per day."""
+    per_day = stored(summaries.daily_session_lengths(log_records(spark, tables_dir)), "daily-session-lengths")
+    return summaries.session_length_percentiles(per_day, summaries.weeks(per_day)).withColumnRenamed("period", "week")
+
+
+def sessions_by_inactivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of clients that send no session id, from pauses of over 30 minutes."""
+    return pauses.sessions_by_inactivity(app_events(spark, tables_dir))
+
+
+def purchase_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What users did last before each purchase."""
+    return pauses.purchase_sources(log_records(spark, tables_dir))
+
+
+def step_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of purchases that would be lost without each kind of event."""
+    return paths.step_importance(log_records(spark, tables_dir))
+
+
+def frequent_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of events that at least 1 % of the sessions have in common."""
+    return paths.frequent_paths(log_records(spark, tables_dir))
+
+
 def add_session_markers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Marker-less client logs with a start and end marker per session."""
     return sessions.add_session_markers(app_events(spark, tables_dir))
@@ -153,6 +204,11 @@ def daily_stats_positional_job(spark: SparkSession, tables_dir: str) -> DataFram
     return daily.daily_stats_positional(log_records(spark, tables_dir))
 
 
+def unusual_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose statistics differ from what their weekday leads one to expect."""
+    return daily.unusual_days(daily.daily_stats(log_records(spark, tables_dir)))
+
+
 def approx_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day report with estimated user counts."""
     return daily.approx_daily_stats(log_records(spark, tables_dir))
@@ -239,6 +295,13 @@ def erase_users_job(
     return erase_users(spark, log_table, list(user_ids))
 
 
+def clean_log_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a clean log table and what can't be cleaned beside it; returns the clean table."""
+    ws = new_workspace(spark, "clean-log-table")
+    clean_log_table(log_records(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine")
+    return scan_logs(spark, f"{ws}/log_table", partitioned=True)
+
+
 def encode_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serialise the log table as JSON messages, written as text files."""
     out = new_workspace(spark, "encode-log-messages") + "/messages"

@@ -23,6 +23,11 @@ _FILES = {
     "signup_retention": "operators/signup_retention.sql",
     "rolling_active_users": "operators/rolling_active_users.sql",
     "purchase_funnel": "operators/purchase_funnel.sql",
+    "user_streaks": "operators/user_streaks.sql",
+    "linked_accounts": "operators/linked_accounts.sql",
+    "purchase_sources": "operators/purchase_sources.sql",
+    "sessions_by_inactivity": "operators/sessions_by_inactivity.sql",
+    "clean_log_table": "sources/clean_log_table.sql",
     "add_session_markers": "operators/app_events_with_markers.sql",
     "parse_log_messages": "sources/parsed_log_messages.sql",
     "rejected_log_messages": "sources/rejected_log_messages.sql",
@@ -67,6 +72,9 @@ def reference_sql(name: str) -> str:
         return over_source(delays, "accepted_messages", sql_file("parse_log_messages"))
     if name == "daily_stats_between":
         return f"SELECT * FROM ({sql_file('daily_stats')}) AS d WHERE date BETWEEN DATE '2025-03-10' AND DATE '2025-04-06'"
+    if name == "unusual_days":
+        days = resources.files("loglens").joinpath("operators/unusual_days.sql").read_text(encoding="utf-8")
+        return over_source(days, "daily_stats", sql_file("daily_stats"))
     if name == "app_events_daily_stats":
         return over_source(sql_file("daily_stats"), "log_records", sql_file("add_session_markers"))
     if name == "analytics_report":
@@ -92,6 +100,7 @@ NAMES = sorted(
         "app_events_daily_stats",
         "daily_arrival_delay",
         "daily_stats_between",
+        "unusual_days",
         "analytics_report",
         "analytics_report_positional",
         "report_json",
