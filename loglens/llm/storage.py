@@ -1,34 +1,12 @@
-"""Intermediate tables under the shared checkpoint folder, and joins by measured size."""
+"""The table of documents, and the helpers for stored tables that its operators share."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loglens.plans.workspace import new_workspace
+from loglens.plans.workspace import small_side, stored
 
-#: Rows up to which a table of a few short columns is sent to every executor.
-BROADCAST_ROWS = 1_000_000
+__all__ = ["documents", "small_side", "stored"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of documents: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh shared folder and read back.
-
-    Later steps start from the files, so losing an executor repeats nothing
-    that came before, and several readers don't compute it several times.
-    """
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def small_side(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``table`` marked for broadcast if it has at most ``limit`` rows, else as it is.
-
-    The table should be stored or cheap, since it is counted here.  Unmarked,
-    it joins by a shuffle, where adaptive execution splits skewed keys.
-    """
-    return F.broadcast(table) if table.count() <= limit else table
