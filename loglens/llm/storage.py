@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans.workspace import small_side, stored
+from loglens.plans.workspace import BROADCAST_ROWS, small_side, stored
 
-__all__ = ["documents", "small_side", "stored"]
+__all__ = ["BROADCAST_ROWS", "documents", "small_side", "stored"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
