@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from loglens.functions.columns import utc_date
 from loglens.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TABLE_SCHEMA
+from loglens.sources.erased import without_erased_users
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,6 +55,17 @@ def write_log_table(logs: DataFrame, path: str, mode: str = "append") -> None:
 
     Rows are gathered by day before the write, so that a small day is one file
     and not one for each task; a large day is split among several tasks.
+    Users who were erased from the table stay out.
     """
-    dated = with_event_date(logs).select(*LOG_COLUMNS, "date")
+    dated = with_event_date(without_erased_users(logs, path)).select(*LOG_COLUMNS, "date")
     dated.hint("rebalance", "date").write.mode(mode).partitionBy("date").parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )

@@ -3,7 +3,7 @@
 ``start_daily_tables`` runs each micro-batch through
 :func:`loglens.plans.incremental.upsert_batch`: the batch is appended to a
 log table partitioned by day and batch, and every derived table is
-recomputed for the days the batch touched.  The batch id is the load id,
+recomputed for the days the batch touched, from stored sessions.  The batch id is the load id,
 so a micro-batch replayed after a failure overwrites its own output.
 
 ``start_live_daily_stats`` does the same for raw messages, sending
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions.columns import is_signup, utc_date
 from loglens.operators.daily import daily_stats
 from loglens.plans.incremental import DerivedTable, upsert_batch
+from loglens.plans.workspace import new_workspace
 from loglens.schema import LOG_COLUMNS
 from loglens.sources.messages import accepted_messages, decode_messages, rejected_messages
 from loglens.sources.tables import with_event_date
@@ -58,14 +59,16 @@ def start_live_daily_stats(
     """Decode raw messages, quarantine rejects, append accepted rows to the
     log table and upsert the revised days of the daily statistics table."""
 
+    decoded_path = new_workspace(messages.sparkSession, "decoded-messages")
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
-        try:
-            rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            accepted = accepted_messages(decoded).select(*LOG_COLUMNS)
-            upsert_batch(batch.sparkSession, accepted, batch_id, log_table, [(daily_stats, stats_table)])
-        finally:
-            decoded.unpersist()
+        # Decoded once into files, which the next batch replaces.
+        spark, decoded = batch.sparkSession, decode_messages(batch)
+        decoded.write.mode("overwrite").parquet(decoded_path)
+        decoded = spark.read.schema(decoded.schema).parquet(decoded_path)
+        rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        accepted = accepted_messages(decoded).select(*LOG_COLUMNS)
+        upsert_batch(spark, accepted, batch_id, log_table, [(daily_stats, stats_table)])
 
     writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -15,8 +15,8 @@ from loglens.operators.daily import daily_stats
 from loglens.operators.sessions import daily_avg_session_duration, session_durations
 from loglens.plans.incremental import read_daily_table
 from loglens.plans.workspace import new_workspace
-from loglens.schema import DAILY_STATS_SCHEMA, LOG_TABLE_SCHEMA, REJECT_SCHEMA
-from loglens.sources.tables import table_path
+from loglens.schema import DAILY_STATS_SCHEMA, REJECT_SCHEMA
+from loglens.sources.tables import scan_logs, table_path
 from loglens.streaming.daily import (
     start_daily_distinct_users,
     start_daily_tables,
@@ -28,12 +28,16 @@ from loglens.streaming.ingest import start_ingest, start_quarantine
 from loglens.streaming.sources import read_log_stream, read_message_stream, table_source
 
 
+#: Input of a micro-batch, so that a long backlog is worked off in parts.
+BATCH_BYTES = 100 << 30
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_stream(spark, table_source(spark, table_path(tables_dir, "log_messages")))
+    return read_message_stream(spark, table_source(spark, table_path(tables_dir, "log_messages")), max_bytes=BATCH_BYTES)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_stream(spark, table_source(spark, table_path(tables_dir, "log_records")))
+    return read_log_stream(spark, table_source(spark, table_path(tables_dir, "log_records")), max_bytes=BATCH_BYTES)
 
 
 def _run(*queries) -> None:
@@ -52,9 +56,7 @@ def ingest_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             _messages(spark, tables_dir), f"{ws}/quarantine", f"{ws}/_ck/quarantine"
         ),
     )
-    return spark.read.schema(LOG_TABLE_SCHEMA).parquet(f"{ws}/log_table").select(
-        *[f.name for f in LOG_TABLE_SCHEMA.fields]
-    )
+    return scan_logs(spark, f"{ws}/log_table", partitioned=True)
 
 
 def stream_rejected_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

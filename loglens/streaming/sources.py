@@ -23,21 +23,31 @@ def table_source(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _reader(spark: SparkSession, schema, max_files: int | None):
+def _reader(spark: SparkSession, schema, max_files: int | None, max_bytes: int | None):
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader
 
 
-def read_message_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream of ``message_id, publish_time, payload`` rows."""
-    return _reader(spark, MESSAGE_SCHEMA, max_files).parquet(folder)
+def read_message_stream(
+    spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Stream of ``message_id, publish_time, payload`` rows.
+
+    A backlog is read in batches of at most so many files, or about so many bytes;
+    only one of the two can be given.
+    """
+    return _reader(spark, MESSAGE_SCHEMA, max_files, max_bytes).parquet(folder)
 
 
-def read_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream of log records with the fixed record schema."""
-    return _reader(spark, LOG_SCHEMA, max_files).parquet(folder)
+def read_log_stream(
+    spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Stream of log records with the fixed record schema, in batches as for messages."""
+    return _reader(spark, LOG_SCHEMA, max_files, max_bytes).parquet(folder)
 
 
 def read_text_messages(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ import re
 from fractions import Fraction
 
 from loglens.plans.erasure import erase_users
+from loglens.plans.refresh import refresh_daily_stats
 from loglens.plans.workspace import new_workspace
-from loglens.schema import LOG_COLUMNS, LOG_SCHEMA, MAX_EVENT_SECONDS, REJECT_SCHEMA
+from loglens.schema import LOG_COLUMNS, LOG_SCHEMA, MAX_EVENT_SECONDS, MESSAGE_SCHEMA, REJECT_SCHEMA
 from loglens.sources.messages import load_log_messages, read_messages, rejected_log_messages
 from loglens.sources.recovery import mend_messages, recover_rejected_messages
 from loglens.sources.tables import scan_logs, write_log_table
@@ -96,3 +97,23 @@ def test_erasure_rewrites_only_days_of_the_users(spark):
         )
         assert (files(1), files(4)) == untouched
     assert erase_users(spark, log_table, []).count() == 5
+
+
+def test_erased_users_stay_out_of_later_and_repeated_loads(spark):
+    def load(number, *users):
+        payload = '{"type":"event","event_time":1741608000,"user_id":"%s"}'  # made up for the test
+        messages = spark.createDataFrame([(f"{number}-{user}", T0, payload % user) for user in users], MESSAGE_SCHEMA)
+        return refresh_daily_stats(spark, messages, number, log_table, f"{work}/stats", f"{work}/quarantine").collect()
+
+    work = new_workspace(spark, "erasure-of-loads")
+    log_table = f"{work}/logs"
+    assert load(0, "ann", "bob")[0]["active_user_count"] == 2
+    assert load(1, "ann")[0]["active_user_count"] == 2
+    for _ in range(2):
+        left = erase_users(spark, log_table, ["Ann"])
+        assert [r["user_id"] for r in left.collect()] == ["bob"]
+    assert load(0, "ann", "bob")[0]["active_user_count"] == 1
+    assert load(2, " ANN", "carl")[0]["active_user_count"] == 2
+    assert sorted(r["user_id"] for r in scan_logs(spark, log_table, partitioned=True).collect()) == ["bob", "carl"]
+    write_log_table(spark.createDataFrame([("event", None, None, T0, *[None] * 4, "ann")], LOG_SCHEMA), f"{work}/plain")
+    assert erase_users(spark, f"{work}/plain", ["ann"]).count() == 0

@@ -7,8 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from loglens.operators.daily import daily_stats
+from loglens.operators.sessions import session_durations
 from loglens.plans import batch
+from loglens.plans.incremental import upsert_batch
+from loglens.plans.workspace import checkpoint_root
 from loglens.streaming import jobs as streaming
 from tests.compare import canonical, spark_rows
 
@@ -29,6 +34,10 @@ PAIRS = {
 }
 
 
+def checkpoint_folder(spark):
+    return checkpoint_root(spark).removeprefix("file:")
+
+
 def copy_as_folder(source: str, target: str, files: int = 4) -> None:
     table = pq.read_table(source)
     os.makedirs(target)
@@ -60,6 +69,35 @@ def test_live_daily_stats_equal_those_of_a_batch_load(spark, folders):
     assert want and canonical(got) == canonical(want)
 
 
+def test_a_backlog_is_read_in_batches(spark, folders, monkeypatch):
+    monkeypatch.setattr(streaming, "BATCH_BYTES", 1)
+    before = set(os.listdir(checkpoint_folder(spark)))
+    _, got = spark_rows(streaming.stream_daily_stats_job(spark, folders["folder"]))
+    _, want = spark_rows(batch.daily_stats_job(spark, folders["folder"]))
+    assert canonical(got) == canonical(want)
+    (work,) = {f for f in os.listdir(checkpoint_folder(spark)) if f.startswith("stream-daily-stats")} - before
+    loads = spark.read.parquet(f"{checkpoint_folder(spark)}/{work}/log_table").select("batch_id").distinct()
+    assert loads.count() == 4
+
+
+def test_a_load_reads_no_rows_of_earlier_loads(spark, folders):
+    work = tempfile.mkdtemp(prefix="loglens-loads-")
+    logs = batch.log_records(spark, folders["folder"])
+    halves = [logs.where(F.abs(F.hash(*logs.columns)) % 2 == half) for half in (0, 1)]
+    derived = [(daily_stats, f"{work}/stats"), (session_durations, f"{work}/sessions")]
+    upsert_batch(spark, halves[0], 0, f"{work}/logs", derived)
+    for folder, _, files in os.walk(f"{work}/logs"):
+        if "/_sessions" not in folder and any(f.endswith(".parquet") for f in files):
+            with open(f"{folder}/part-broken.parquet", "w") as f:
+                f.write("broken for the test, so that any read of this folder fails")
+    upsert_batch(spark, halves[1], 1, f"{work}/logs", derived)
+    for operator, path in derived:
+        want = operator(logs)
+        assert canonical(spark.read.parquet(path).select(want.columns).collect()) == canonical(want.collect())
+    with pytest.raises(Exception, match="part-broken"):
+        spark.read.parquet(f"{work}/logs").collect()
+
+
 def test_a_missing_table_fails(spark):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         streaming.stream_total_users_job(spark, tempfile.mkdtemp(prefix="loglens-none-"))

@@ -16,8 +16,9 @@ from loglens.operators.daily import daily_stats
 from loglens.operators.sessions import session_durations
 from loglens.operators.users import daily_active_users, total_users
 from loglens.plans.incremental import read_daily_table
-from loglens.schema import DAILY_STATS_SCHEMA, LOG_SCHEMA, LOG_TABLE_SCHEMA, REJECT_SCHEMA
+from loglens.schema import DAILY_STATS_SCHEMA, LOG_SCHEMA, REJECT_SCHEMA
 from loglens.sources.messages import decode_messages, accepted_records, rejected_messages
+from loglens.sources.tables import scan_logs
 from loglens.streaming.daily import (
     start_daily_distinct_users,
     start_daily_tables,
@@ -65,7 +66,7 @@ def test_ingest_and_quarantine_equal_batch_load_after_restarts(spark, work, smal
     run(start_ingest(read_message_stream(spark, landing), f"{work}/logs", f"{work}/ck_ingest"))
     run(start_quarantine(read_message_stream(spark, landing), f"{work}/quarantine", f"{work}/ck_q"))
 
-    loaded = spark.read.schema(LOG_TABLE_SCHEMA).parquet(f"{work}/logs")
+    loaded = scan_logs(spark, f"{work}/logs", partitioned=True)
     rejected = spark.read.schema(REJECT_SCHEMA).parquet(f"{work}/quarantine")
     decoded = decode_messages(spark.read.parquet(os.path.join(small_dir, "log_messages.parquet")))
     assert canonical(loaded.collect()) == canonical(accepted_records(decoded).collect())
