@@ -27,6 +27,7 @@ _FILES = {
     "linked_accounts": "operators/linked_accounts.sql",
     "purchase_sources": "operators/purchase_sources.sql",
     "sessions_by_inactivity": "operators/sessions_by_inactivity.sql",
+    "stream_unfinished_sessions": "streaming/unfinished_sessions.sql",
     "clean_log_table": "sources/clean_log_table.sql",
     "add_session_markers": "operators/app_events_with_markers.sql",
     "parse_log_messages": "sources/parsed_log_messages.sql",

@@ -26,6 +26,7 @@ from loglens.streaming.daily import (
 )
 from loglens.streaming.ingest import start_ingest, start_quarantine
 from loglens.streaming.sources import read_log_stream, read_message_stream, table_source
+from loglens.streaming.unfinished import start_session_watch, unfinished_sessions
 
 
 #: Input of a micro-batch, so that a long backlog is worked off in parts.
@@ -166,3 +167,10 @@ def stream_daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataF
 def stream_daily_new_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sign-up users per day kept current in streaming state."""
     return _daily_counts(spark, tables_dir, "stream-daily-new", "daily_new_users", True)
+
+
+def stream_unfinished_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that started but didn't end within 4 hours, from the log stream."""
+    ws = new_workspace(spark, "stream-unfinished-sessions")
+    _run(start_session_watch(_records(spark, tables_dir), f"{ws}/out", f"{ws}/_ck"))
+    return unfinished_sessions(spark, f"{ws}/out")

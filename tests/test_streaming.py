@@ -6,6 +6,7 @@ with one checkpoint throughout.  The final tables must equal the batch
 results, and a restart without new input must change nothing.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -26,8 +27,10 @@ from loglens.streaming.daily import (
     start_live_daily_stats,
 )
 from loglens.streaming.ingest import start_ingest, start_quarantine
+from loglens.streaming.jobs import stream_unfinished_sessions_job
 from loglens.streaming.sources import read_log_stream, read_message_stream
-from tests.compare import canonical
+from loglens.streaming.unfinished import start_session_watch, unfinished_sessions
+from tests.compare import canonical, duckdb_rows
 
 WAVES = 3
 
@@ -126,3 +129,28 @@ def test_stateful_distinct_counts_survive_restarts(spark, work, small_dir):
     assert spark.read.parquet(f"{work}/total").collect()[0][0] == total_users(logs).collect()[0][0]
     daily = spark.read.parquet(f"{work}/daily")
     assert canonical(daily.collect()) == canonical(daily_active_users(logs).collect())
+
+
+def test_unfinished_sessions_are_reported_when_due_and_withdrawn_when_they_end(spark, work):
+    def at(hour):
+        return dt.datetime(2025, 3, 10) + dt.timedelta(hours=hour)
+
+    def unfinished(*markers, as_of=None):
+        """Land markers (session, kind, hour), run the watch and list the sessions reported."""
+        rows = [(f"session_{kind}", s, None, at(hour), *[None] * 4, None if s == "d" else "u") for s, kind, hour in markers]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        run(start_session_watch(read_log_stream(spark, f"{work}/landing"), f"{work}/out", f"{work}/ck"))
+        return {r["session_id"]: r["start_time"] for r in unfinished_sessions(spark, f"{work}/out", 4, as_of).collect()}
+
+    first = [("a", "start", 1), ("b", "start", 2), ("b", "end", 6), ("c", "end", 3), ("d", "start", 5), ("d", "end", 10)]
+    assert unfinished(*first) == {"a": at(1), "d": at(5)}
+    assert unfinished(("e", "start", 8), as_of=at(8)) == {"a": at(1)}
+    assert unfinished(("a", "end", 5), ("b", "start", 1)) == {"b": at(1), "d": at(5), "e": at(8)}
+    assert unfinished(("a", "start", 1), ("c", "start", 9), ("e", "end", 13)) == {"b": at(1), "d": at(5), "e": at(8)}
+
+
+def test_unfinished_sessions_equal_reference_sql(spark, small_dir):
+    cols, want = duckdb_rows(small_dir, "stream_unfinished_sessions")
+    got = stream_unfinished_sessions_job(spark, small_dir)
+    assert got.columns == cols and want
+    assert canonical(map(tuple, got.collect())) == canonical(want)
