@@ -4,8 +4,8 @@ Most lines of a corpus occur once.  Moving them all to count them would shuffle
 about as much as the corpus itself, so a first pass notes every line in two
 Bloom filters: one of lines seen, one of lines seen again.  Only lines in the
 second may repeat, and only their digests are shuffled and counted.  The filters
-have a fixed size; when a corpus overfills them, more lines become suspects and
-the result stays the same.
+grow with the number of lines, up to what a task can hold; when a corpus overfills
+them, more lines become suspects and the result stays the same.
 """
 
 import zlib
@@ -15,15 +15,16 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from .storage import stored
 
-#: Bits of a filter (8 MB), and places of a line in it.
-FILTER_BITS, PLACES = 1 << 26, 4
+#: Least and most bits of a filter (8 and 128 MB), bits a line, and places of a line in it.
+#: With 16 bits a line, one single line in 400 is taken for a suspect; with 6, one in 18.
+FEWEST_BITS, MOST_BITS, LINE_BITS, PLACES = 1 << 26, 1 << 30, 16, 4
 #: The filters travel in this many parts, merged side by side.
 PARTS = 64
 #: Repeated lines up to which every task gets them all.
@@ -74,12 +75,21 @@ class SeenTwice:
         self.once |= once
 
 
+def bits_for(lines: int) -> int:
+    """Bits of a filter for a corpus of ``lines``: a power of two within the limits."""
+    return max(FEWEST_BITS, min(MOST_BITS, 1 << (LINE_BITS * lines - 1).bit_length())) if lines else FEWEST_BITS
+
+
+def _line_count() -> Column:
+    return F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     min_docs: int = 10,
     keep_first: bool = False,
     least_words: int = 0,
-    filter_bits: int = FILTER_BITS,
+    filter_bits: int | None = None,
     broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """``docs`` without the lines that ``min_docs`` (2 or more) documents share.
@@ -95,13 +105,15 @@ def drop_repeated_lines(
     that share a doc_id are treated alike.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    suspects = docs.sparkSession.sparkContext.broadcast(_seen_twice(texts, filter_bits, least_words))
+    bits = filter_bits or bits_for(texts.agg(F.sum(_line_count())).first()[0] or 0)
+    suspects = docs.sparkSession.sparkContext.broadcast(_seen_twice(texts, bits, least_words))
     repeated = stored(_count(texts, suspects, min_docs, least_words), "repeated-lines")
     schema = T.StructType([f for f in docs.schema if f.name not in ("n_lines", "n_dropped")])
     result = T.StructType([*schema, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     columns = [F.col(f"`{name}`") for name in schema.names]
 
     if repeated.count() <= broadcast_lines:
+        suspects.unpersist()
         rows = repeated.select("key", "first.doc_id", "first.line").collect()
         known = docs.sparkSession.sparkContext.broadcast({bytes(key): (doc_id, line) for key, doc_id, line in rows})
 

@@ -10,8 +10,8 @@ falls into steps that each grow with the number of documents:
    it, and all buckets with one leader form one *circle*; two nodes that share
    any bucket share a circle.
 3. In each circle the full sets are compared, and links that join what was not
-   yet joined are kept: at most one per member.  A large circle is cut into
-   blocks, and every pair of blocks is a task of its own.
+   yet joined are kept.  Members of a large circle are compared with its leader
+   and a block of others; only those still apart are compared with all.
 4. Connected components of those links are the groups.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -101,18 +101,44 @@ def _circles(nodes: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, circles: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the members of each circle as far as their full sets do."""
-    sizes = circles.groupBy("leader").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.expr("sequence(0L, blocks - 1)"))
-    cells = (
-        circles.join(sizes, "leader")
-        .select("leader", "node", "blocks", own.alias("own"), other.alias("other"))
-        .where("own <> other or blocks = 1")
-        .select("leader", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+    """Links (a, b) that connect the members of each circle as far as their full sets do.
+
+    A large circle is cut into blocks, and each member is compared with the leader and
+    its own block.  As a rule that joins nearly all of them.  Only the strays, which
+    are not in the leader's group by then, are compared with all members: a link that
+    is still missing has a stray at one end.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    large = stored(circles.groupBy("leader").agg(blocks).where("blocks > 1"), "large-circles")
+    members = circles.join(small_side(large), "leader", "left").select("leader", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    own, nothing = F.pmod(F.xxhash64("node"), F.col("blocks")), F.lit(0).cast("long").alias("j")
+    with_leader = large.select("leader", F.col("leader").alias("node"), _numbers("blocks").alias("i"), nothing)
+    cells = members.where("blocks = 1 or node <> leader").select("leader", "node", own.alias("i"), nothing).union(with_leader)
+    near = stored(_compared(docs, cells, words, percent), "near-links")
+    if large.isEmpty():
+        return near
+
+    groups = stored(connected_components(near), "near-groups")
+    placed = members.where("blocks > 1").join(small_side(groups), "node", "left")
+    placed = stored(placed.select("leader", "node", "blocks", F.coalesce("component", "node").alias("group")), "large-members")
+    main = placed.where("node = leader").select("leader", F.col("group").alias("main"))
+    apart = placed.join(small_side(main), "leader").withColumn("stray", F.col("group") != F.col("main"))
+    strays = apart.where("stray").groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("parts"))
+    open_circles = stored(apart.join(small_side(stored(strays, "stray-counts")), "leader"), "open-circles")
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    stray_cells = open_circles.where("stray").select("leader", "node", part.alias("i"), _numbers("blocks").alias("j"))
+    others = open_circles.select("leader", "node", "stray", part.alias("part"), _numbers("parts").alias("i"), own.alias("j"))
+    others = others.where("not stray or i <> part").drop("stray", "part")  # else a stray would be in a cell twice
+    return near.union(_compared(docs, stray_cells.union(others), words, percent))
+
+
+def _numbers(count: str) -> Column:
+    """A row for each number from 0 to below ``count``."""
+    return F.explode(F.expr(f"sequence(0L, {count} - 1)"))
+
+
+def _compared(docs: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect the nodes of each cell (leader, i, j) as far as their full sets do."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +153,7 @@ def _links(docs: DataFrame, circles: DataFrame, words: int, percent: int) -> Dat
         apart = tied != np.arange(len(nodes))
         return pa.table({"a": nodes[apart], "b": nodes[tied[apart]]})
 
-    wanted = small_side(circles.select("node").distinct())
+    wanted = small_side(stored(cells.select("node").distinct(), "compared-nodes"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
     return (
         cells.join(texts.mapInArrow(shingles, "node long, shingles binary"), "node")

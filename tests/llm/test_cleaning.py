@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm.components import connected_components
+from loglens.llm import near_dedup
 from loglens.llm.exact_dedup import exact_duplicates
 from loglens.llm.fertility import judge_fertility, piece_path
-from loglens.llm.line_dedup import drop_repeated_lines
+from loglens.llm.line_dedup import FEWEST_BITS, MOST_BITS, SeenTwice, bits_for, drop_repeated_lines
 from loglens.llm.mixing import mix_sources
 from loglens.llm.near_dedup import near_duplicate_groups
 from loglens.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
@@ -57,10 +58,25 @@ def test_near_duplicate_groups(spark, texts, words, percent):
     assert [tuple(r) for r in got] == [(i, len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
-    got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
+def test_large_circles_lose_no_link(spark, monkeypatch):
+    """A chain of texts, each similar to the next but not to the leader, cut into small blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
+    compared, compare = [], near_dedup._compared
+
+    def noted(docs, cells, *limits):
+        compared.append(cells.count())
+        return compare(docs, cells, *limits)
+
+    monkeypatch.setattr(near_dedup, "_compared", noted)
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(90):
+        texts.append(" ".join(words))
+        words[draw.randrange(100)] = f"new{len(texts)}"
+        words[100 + draw.randrange(100)] = f"new{len(texts)}"
+    test_near_duplicate_groups(spark, texts[::-1] + texts[:9] + ["some other text"], 3, 85)
+    assert len(compared) == 2 and compared[1] > 0
 
 
 def test_exact_duplicates(spark, texts):
@@ -78,6 +94,17 @@ def test_one_of_several_equal_rows_stays(spark):
     assert Counter(r["text_sha256"] for r in got if r["kept"]).most_common(1)[0][1] == 1 and sum(r["kept"] for r in got) == 2
 
 
+def test_filters_grow_with_the_lines():
+    assert bits_for(0) == bits_for(1000) == FEWEST_BITS and bits_for(10**12) == MOST_BITS
+    lines = FEWEST_BITS // 16 + 1
+    assert bits_for(lines) == 2 * FEWEST_BITS
+    small = SeenTwice(bits_for(0) // 64)  # one of the parts in which the filters travel, with its share of lines
+    hashes = np.random.default_rng(1).integers(0, 2**63, lines // 64).astype(np.uint64)
+    for some in np.array_split(hashes, 50):
+        small.add(some)
+    assert SeenTwice.has(small.twice, hashes).mean() < 0.01
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("limits", [{}, {"filter_bits": 1 << 12}, {"broadcast_lines": 0}], ids=["usual", "full filter", "join"])
 def test_repeated_lines(spark, keep_first, limits):
