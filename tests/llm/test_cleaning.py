@@ -17,6 +17,7 @@ from loglens.llm.mixing import mix_sources
 from loglens.llm.near_dedup import near_duplicate_groups
 from loglens.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from loglens.llm.url_filter import filter_urls
+from loglens.plans.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, key string"
 
@@ -58,8 +59,8 @@ def test_near_duplicate_groups(spark, texts, words, percent):
     assert [tuple(r) for r in got] == [(i, len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-def test_large_circles_lose_no_link(spark, monkeypatch):
-    """A chain of texts, each similar to the next but not to the leader, cut into small blocks."""
+def test_large_circles_lose_no_link(spark, texts, monkeypatch):
+    """All texts in one circle with small blocks, so that most are strays."""
     monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
     compared, compare = [], near_dedup._compared
 
@@ -68,15 +69,13 @@ def test_large_circles_lose_no_link(spark, monkeypatch):
         return compare(docs, cells, *limits)
 
     monkeypatch.setattr(near_dedup, "_compared", noted)
-    draw = random.Random(3)
-    words = [f"w{i}" for i in range(400)]
-    texts = []
-    for _ in range(90):
-        texts.append(" ".join(words))
-        words[draw.randrange(100)] = f"new{len(texts)}"
-        words[100 + draw.randrange(100)] = f"new{len(texts)}"
-    test_near_duplicate_groups(spark, texts[::-1] + texts[:9] + ["some other text"], 3, 85)
-    assert len(compared) == 2 and compared[1] > 0
+    docs = frame(spark, texts)
+    groups = near_duplicate_groups(docs, 3, 85).where("n_shingles > 0").collect()
+    compared.clear()
+    circle = spark.createDataFrame([(3, r["doc_id"], r["n_shingles"]) for r in groups], "leader long, node long, n_shingles long")
+    found = dict(connected_components(near_dedup._links(docs, circle, 3, 85)).collect())
+    assert {r["doc_id"]: found.get(r["doc_id"], r["doc_id"]) for r in groups} == {r["doc_id"]: r["component_id"] for r in groups}
+    assert len(compared) == 2 and compared[1] > len(groups)
 
 
 def test_exact_duplicates(spark, texts):
