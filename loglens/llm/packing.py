@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .word_encoder import encoder, slices
+from .word_encoder import encoder, give_back_memory, slices
 
 #: Documents packed together on average.
 GROUP_DOCS = 4096
@@ -73,6 +73,7 @@ def pack_documents(
     groups = max(1, round(docs.count() / group_docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         words = encoder(vocabulary)
         for batch in batches:
             for rows in slices(batch, "text"):
@@ -98,6 +99,7 @@ def pack_documents(
                 )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         group, fit = None, FirstFit(length)
         for batch in batches:
             places = []

@@ -1,5 +1,6 @@
 """Token ids of whole batches of texts with a tokenizer of the ``tokenizers`` library."""
 
+import ctypes
 import os
 import re
 from array import array
@@ -92,6 +93,14 @@ def _apart(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, rf"([{_LETTERS}])([{_MARKS}]+)( |$)", r"\1 \2\3")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a worker would else keep from one stage to the next."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000):
     """``batch`` in runs of rows whose texts take about ``size`` bytes together, one row at least."""
     lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
