@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import activity, daily, paths, pauses, places, report, sessions, summaries, users
+from loglens.operators import activity, daily, paths, pauses, places, report, returning, sessions, summaries, users
 from loglens.plans.accounts import linked_accounts
 from loglens.plans.erasure import erase_users
 from loglens.plans.workspace import new_workspace, stored
@@ -113,6 +113,11 @@ def users_by_place_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.users_by_place(log_records(spark, tables_dir))
 
 
+def returning_users_forecast_job(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 4, 14)) -> DataFrame:
+    """How likely each user known at the cutoff is to come back within two weeks."""
+    return returning.returning_users_forecast(log_records(spark, tables_dir), cutoff)
+
+
 # Sessions ----------------------------------------------------------------
 
 
