@@ -12,11 +12,12 @@ rejects to a quarantine first.
 Distinct counts that need no per-day recompute use Spark's own state
 instead: ``start_distinct_users`` and ``start_daily_distinct_users`` keep the
 set of (day,) user keys in the checkpointed state store and write the
-current counts after every batch.  For very large key sets configure the
+current counts after every batch; ``read_current`` reads them.  For very large key sets configure the
 RocksDB state store provider.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.columns import is_signup, utc_date
@@ -75,12 +76,30 @@ def start_live_daily_stats(
 
 
 def _write_current(path: str):
+    """Write each batch's whole result in the place of the one before last.
+
+    The last result stays readable meanwhile.  Each is one small file, which shows up whole.
+    """
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        result = batch.repartition(1).withColumn("written", F.current_timestamp())
+        result.write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
 
     return each_batch
 
 
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result in ``path``, with the columns of ``schema``; empty before the first batch."""
+    try:
+        results = spark.read.schema(T.StructType([*schema, T.StructField("written", T.TimestampType())])).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    newest = results.agg(F.max("written").alias("written"))  # one row
+    return results.join(F.broadcast(newest), "written").select(*schema.names)
+
+
 def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
     """Distinct ``keys``, in two steps: first within 16 hashed parts of each key.
 
@@ -92,7 +111,7 @@ def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def start_distinct_users(logs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """All-time distinct non-null users, rewritten to ``out`` after every batch."""
+    """All-time distinct non-null users, written to ``out`` after every batch."""
     users = _distinct(logs.where(F.col("user_id").isNotNull()), "user_id")
     total = users.groupBy().agg(F.count(F.lit(1)).alias("total_users"))
     writer = (
@@ -104,7 +123,7 @@ def start_distinct_users(logs: DataFrame, out: str, checkpoint: str, trigger: di
 
 
 def start_rejected_counts(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Rejected deliveries per UTC day of publish time and reason, rewritten to ``out`` after every batch.
+    """Rejected deliveries per UTC day of publish time and reason, written to ``out`` after every batch.
 
     There is no watermark: a late delivery still counts for its day.  The state
     has one row per day and reason.
@@ -130,7 +149,7 @@ def start_daily_distinct_users(
     signups_only: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Distinct users per UTC day (optionally sign-up rows only), rewritten
+    """Distinct users per UTC day (optionally sign-up rows only), written
     to ``out`` after every batch.  A day whose rows have no user counts 0."""
     rows = with_event_date(logs).where(F.col("date").isNotNull())
     if signups_only:

@@ -8,7 +8,6 @@ result.  In production the same ``start_*`` functions run with a
 processing-time trigger against a landing folder or topic.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loglens.operators.daily import daily_stats
@@ -18,6 +17,7 @@ from loglens.plans.workspace import new_workspace
 from loglens.schema import DAILY_STATS_SCHEMA, REJECT_SCHEMA
 from loglens.sources.tables import scan_logs, table_path
 from loglens.streaming.daily import (
+    read_current,
     start_daily_distinct_users,
     start_daily_tables,
     start_distinct_users,
@@ -81,7 +81,7 @@ def stream_rejected_messages_by_day_job(spark: SparkSession, tables_dir: str) ->
             T.StructField("rejected_messages", T.LongType()),
         ]
     )
-    return read_daily_table(spark, f"{ws}/out", schema)
+    return read_current(spark, f"{ws}/out", schema).orderBy(F.col("date").desc())
 
 
 def live_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,12 +140,8 @@ def stream_total_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "stream-total-users")
     _run(start_distinct_users(_records(spark, tables_dir), f"{ws}/out", f"{ws}/_ck"))
     schema = T.StructType([T.StructField("total_users", T.LongType())])
-    try:
-        return spark.read.schema(schema).parquet(f"{ws}/out")
-    except AnalysisException as err:  # no batch ran: the stream had no rows
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.range(1).select(F.lit(0).cast("long").alias("total_users"))
+    # No batch ran if the stream had no rows.
+    return read_current(spark, f"{ws}/out", schema).agg(F.coalesce(F.max("total_users"), F.lit(0).cast("long")).alias("total_users"))
 
 
 def _daily_counts(spark: SparkSession, tables_dir: str, job: str, name: str, signups_only: bool) -> DataFrame:
@@ -156,7 +152,7 @@ def _daily_counts(spark: SparkSession, tables_dir: str, job: str, name: str, sig
         )
     )
     schema = T.StructType([T.StructField("date", T.DateType()), T.StructField(name, T.LongType())])
-    return read_daily_table(spark, f"{ws}/out", schema)
+    return read_current(spark, f"{ws}/out", schema).orderBy(F.col("date").desc())
 
 
 def stream_daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

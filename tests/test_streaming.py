@@ -12,6 +12,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators.daily import daily_stats
 from loglens.operators.sessions import session_durations
@@ -21,6 +22,7 @@ from loglens.schema import DAILY_STATS_SCHEMA, LOG_SCHEMA, REJECT_SCHEMA
 from loglens.sources.messages import decode_messages, accepted_records, rejected_messages
 from loglens.sources.tables import scan_logs
 from loglens.streaming.daily import (
+    read_current,
     start_daily_distinct_users,
     start_daily_tables,
     start_distinct_users,
@@ -126,9 +128,15 @@ def test_stateful_distinct_counts_survive_restarts(spark, work, small_dir):
         run(start_daily_distinct_users(read_log_stream(spark, landing), f"{work}/daily", f"{work}/ck_daily"))
     run(start_distinct_users(read_log_stream(spark, landing), f"{work}/total", f"{work}/ck_total"))
     logs = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(small_dir, "log_records.parquet"))
-    assert spark.read.parquet(f"{work}/total").collect()[0][0] == total_users(logs).collect()[0][0]
-    daily = spark.read.parquet(f"{work}/daily")
-    assert canonical(daily.collect()) == canonical(daily_active_users(logs).collect())
+    total, per_day = total_users(logs), daily_active_users(logs)
+    assert read_current(spark, f"{work}/total", total.schema).collect() == total.collect()
+    want = canonical(per_day.collect())
+    assert canonical(read_current(spark, f"{work}/daily", per_day.schema).collect()) == want
+    # The result before last makes room for the next, while the last can still be read.
+    turns = {r["turn"]: r["written"] for r in spark.read.parquet(f"{work}/daily").groupBy("turn").agg(F.max("written").alias("written")).collect()}
+    spark.createDataFrame([], "date date").write.mode("overwrite").parquet(f"{work}/daily/turn={min(turns, key=turns.get)}")
+    assert len(turns) == 2 and canonical(read_current(spark, f"{work}/daily", per_day.schema).collect()) == want
+    assert read_current(spark, f"{work}/none", per_day.schema).count() == 0
 
 
 def test_unfinished_sessions_are_reported_when_due_and_withdrawn_when_they_end(spark, work):
