@@ -78,7 +78,9 @@ class WordEncoder:
             words = pc.split_pattern(_apart(texts) if self.shortcut else texts, " ")
             coded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
             known = self.known.get
-            table = [known(word) or self._word(word) for word in coded.dictionary.to_pylist()]
+            # By way of numpy, strings take a tenth of the time of to_pylist.
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            table = [known(word) or self._word(word) for word in distinct]
             found = pa.array(table, pa.large_binary()).take(coded.indices)
         else:
             found = pa.array(map(self._encode, texts.to_pylist()), pa.large_binary())
