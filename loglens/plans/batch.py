@@ -15,7 +15,7 @@ from loglens.operators import activity, daily, paths, pauses, places, report, re
 from loglens.plans.accounts import linked_accounts
 from loglens.plans.erasure import erase_users
 from loglens.plans.workspace import new_workspace, stored
-from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA, REJECT_SCHEMA
+from loglens.schema import LOG_SCHEMA, MESSAGE_SCHEMA
 from loglens.sources import messages as msg
 from loglens.sources.cleaning import clean_log_table
 from loglens.sources.recovery import recover_rejected_messages
@@ -275,20 +275,15 @@ def load_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the loaded log table.
     """
     ws = new_workspace(spark, "load-log-messages")
-    msg.load_log_messages(log_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine")
+    msg.load_log_messages(log_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine", load_id=0)
     return scan_logs(spark, f"{ws}/log_table", partitioned=True)
 
 
-def load_log_messages_quarantine(spark: SparkSession, workspace: str) -> DataFrame:
-    """The quarantine written by a load into ``workspace``."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(f"{workspace}/quarantine")
-
-
 def recover_rejected_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all messages, then mend what went to quarantine; returns the recovered rows."""
     ws = new_workspace(spark, "recover-rejected-messages")
-    msg.load_log_messages(log_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine")
-    return recover_rejected_messages(spark, f"{ws}/quarantine", f"{ws}/log_table")
+    msg.load_log_messages(log_messages(spark, tables_dir), f"{ws}/log_table", f"{ws}/quarantine", load_id=0)
+    return recover_rejected_messages(spark, f"{ws}/quarantine/load_id=0", f"{ws}/log_table", load_id=1)
 
 
 def erase_users_job(

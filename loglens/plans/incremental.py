@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from loglens.functions.columns import is_signup
 from loglens.plans.erasure import SESSIONS
-from loglens.schema import LOG_COLUMNS, SESSION_END, SESSION_START, SIGN_UP
+from loglens.schema import SESSION_END, SESSION_START, SIGN_UP
 from loglens.sources.erased import without_erased_users
-from loglens.sources.tables import overwrite_partitions, with_event_date
+from loglens.sources.tables import append_batch, overwrite_partitions, with_event_date
 
 SESSION_SCHEMA = "user_id string, session_id string, start_time timestamp, end_time timestamp, signed_up boolean, date date, batch_id long"
 
@@ -36,16 +36,6 @@ SESSION_SCHEMA = "user_id string, session_id string, start_time timestamp, end_t
 DerivedTable = tuple[Callable[[DataFrame], DataFrame], str]
 
 
-def append_batch(rows: DataFrame, log_table: str, batch_id: int) -> None:
-    """Idempotently add ``rows`` (log records) to the log table as load ``batch_id``.
-
-    Users who were erased from the table stay out.
-    """
-    dated = with_event_date(without_erased_users(rows, log_table)).select(*LOG_COLUMNS, "date")
-    loaded = dated.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    overwrite_partitions(loaded.hint("rebalance", "date"), log_table, "date", "batch_id")
-
-
 def summarize_sessions(logs: DataFrame) -> DataFrame:
     """``date, user_id, session_id, start_time, end_time, signed_up`` of the rows that have a day.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from loglens.functions.columns import floor_div, utc_date
 from loglens.functions.json_codec import encode_record, number_texts, parse_payload, record_fields, rejection_reason
 from loglens.schema import LOG_COLUMNS, MESSAGE_SCHEMA
-from loglens.sources.tables import with_event_date, write_log_table
+from loglens.sources.tables import append_batch, with_event_date
 
 _PARSED, _NUMBERS = "_parsed", "_numbers"
 
@@ -130,17 +130,20 @@ def accepted_records(decoded: DataFrame) -> DataFrame:
     return with_event_date(accepted_messages(decoded).select(*LOG_COLUMNS))
 
 
-def load_log_messages(messages: DataFrame, log_table: str, quarantine: str) -> None:
-    """Batch-load messages: accepted rows go to the date-partitioned log
-    table, rejected ones with their reason to the quarantine table.
+def load_log_messages(messages: DataFrame, log_table: str, quarantine: str, load_id: int) -> None:
+    """Batch-load messages: accepted rows go to the log table, partitioned by
+    day and load, rejected ones with their reason to ``quarantine/load_id=<id>``.
+
+    Each load of a table has its own number.  A load that failed is run again under
+    the same number, which replaces what it left, so nothing is loaded twice.
 
     Each output is a pass of its own over the input.  Keeping the decoded rows
     between the two would need room for the whole input on the executors and
     takes as long.
     """
     decoded = decode_messages(messages)
-    write_log_table(accepted_records(decoded), log_table, mode="append")
-    rejected_messages(decoded).write.mode("append").parquet(quarantine)
+    append_batch(accepted_records(decoded), log_table, load_id)
+    rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/load_id={load_id}")
 
 
 def encode_log_messages(logs: DataFrame) -> DataFrame:

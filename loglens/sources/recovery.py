@@ -15,7 +15,7 @@ from loglens.functions.json_codec import (
 from loglens.plans.workspace import new_workspace
 from loglens.schema import LOG_COLUMNS, MAX_EVENT_SECONDS, REJECT_SCHEMA
 from loglens.sources.messages import rows_where
-from loglens.sources.tables import write_log_table
+from loglens.sources.tables import append_batch
 
 # A JSON number of zero or more, with "-0" and the like.
 _NOT_NEGATIVE = r"^(-(?=[0.]+([eE]|$)))?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -50,14 +50,18 @@ def mend_messages(rejected: DataFrame) -> DataFrame:
     return mended.withColumn("date", utc_date("event_time"))
 
 
-def recover_rejected_messages(spark: SparkSession, quarantine: str, log_table: str) -> DataFrame:
+def recover_rejected_messages(spark: SparkSession, quarantine: str, log_table: str, load_id: int) -> DataFrame:
     """Load what can be mended from ``quarantine`` into ``log_table``; the rest stays in quarantine.
 
+    ``quarantine`` is the folder of one load's rejected messages.  The log table is partitioned
+    by day and load, and what is recovered becomes its load ``load_id``.
+
     Returns the recovered rows: message_id, publish_time, the record and its
-    date.  They are no longer in quarantine, so a second run adds nothing.  Both
-    parts are stored before either table changes; a run that fails between the
-    two changes leaves recovered rows in both, under the folder that the session
-    names for checkpoints.
+    date.  They are no longer in quarantine, so a second run adds nothing.  A run
+    that fails between the two tables is repeated under the same number, which
+    replaces the rows it loaded.  Both parts are stored under the folder that the
+    session names for checkpoints before either table changes; from there the rest
+    can be restored if a run fails while it rewrites the quarantine.
     """
     mended = mend_messages(spark.read.schema(REJECT_SCHEMA).parquet(quarantine))
     staged = new_workspace(spark, "recovered-messages")
@@ -66,6 +70,6 @@ def recover_rejected_messages(spark: SparkSession, quarantine: str, log_table: s
     rows_where(mended, F.col("event_time").isNull()).select(*REJECT_SCHEMA.names).write.parquet(f"{staged}/rest")
 
     recovered = spark.read.schema(recovered.schema).parquet(f"{staged}/recovered")
-    write_log_table(recovered, log_table, mode="append")
+    append_batch(recovered, log_table, load_id)
     spark.read.schema(REJECT_SCHEMA).parquet(f"{staged}/rest").write.mode("overwrite").parquet(quarantine)
     return recovered

@@ -6,7 +6,7 @@ partitioned table keeps ``date`` as a partition column that filters prune.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loglens.functions.columns import utc_date
 from loglens.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TABLE_SCHEMA
@@ -69,3 +69,14 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def append_batch(rows: DataFrame, log_table: str, batch_id: int) -> None:
+    """Idempotently add ``rows`` (log records) to the log table as load ``batch_id``.
+
+    The table is partitioned by UTC day and load.  Running a load again replaces its rows.
+    Users who were erased from the table stay out.
+    """
+    dated = with_event_date(without_erased_users(rows, log_table)).select(*LOG_COLUMNS, "date")
+    loaded = dated.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(loaded.hint("rebalance", "date"), log_table, "date", "batch_id")

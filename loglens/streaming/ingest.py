@@ -12,8 +12,8 @@ are kept.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.plans.incremental import append_batch
 from loglens.sources.messages import accepted_records, decode_messages, rejected_messages
+from loglens.sources.tables import append_batch
 
 
 def _trigger(writer, trigger: dict | None):

@@ -12,7 +12,7 @@ from loglens.plans.workspace import new_workspace
 from loglens.schema import LOG_COLUMNS, LOG_SCHEMA, MAX_EVENT_SECONDS, MESSAGE_SCHEMA, REJECT_SCHEMA
 from loglens.sources.messages import load_log_messages, read_messages, rejected_log_messages
 from loglens.sources.recovery import mend_messages, recover_rejected_messages
-from loglens.sources.tables import scan_logs, write_log_table
+from loglens.sources.tables import append_batch, scan_logs, write_log_table
 from tests.compare import canonical
 
 T0 = dt.datetime(2025, 3, 10, 12, tzinfo=dt.timezone.utc)
@@ -64,19 +64,24 @@ def test_recovery_moves_rows_once(spark, odd_dir, tables_dir):
         messages = read_messages(spark, os.path.join(folder, "log_messages.parquet"))
         tables = new_workspace(spark, "recovery")
         quarantine, log_table = f"{tables}/quarantine", f"{tables}/log_table"
-        load_log_messages(messages, log_table, quarantine)
+        load_log_messages(messages, log_table, quarantine, load_id=0)
+        rejects = f"{quarantine}/load_id=0"
         loaded = scan_logs(spark, log_table).count()
         rejected = rejected_log_messages(messages).collect()
         want = [r for r in rejected if mended_seconds(r["payload"]) is not None]
 
-        got = recover_rejected_messages(spark, quarantine, log_table)
+        # As after a run that failed before it changed the quarantine: the rows are in the log table already.
+        append_batch(mend_messages(spark.read.parquet(rejects)).where("event_time IS NOT NULL"), log_table, 1)
+        got = recover_rejected_messages(spark, rejects, log_table, load_id=1)
         assert got.columns == ["message_id", "publish_time", *LOG_COLUMNS, "date"]
         assert canonical(tuple(r) for r in got.selectExpr("message_id", "publish_time", "unix_seconds(event_time)").collect()) == canonical(
             (r["message_id"], r["publish_time"], mended_seconds(r["payload"])) for r in want
         )
         assert want and scan_logs(spark, log_table).count() == loaded + len(want)
-        assert recover_rejected_messages(spark, quarantine, log_table).count() == 0
-        rest = spark.read.schema(REJECT_SCHEMA).parquet(quarantine).collect()
+        for number in (1, 2):
+            assert recover_rejected_messages(spark, rejects, log_table, number).count() == 0
+        assert scan_logs(spark, log_table).count() == loaded + len(want)
+        rest = spark.read.schema(REJECT_SCHEMA).parquet(rejects).collect()
         assert canonical(map(tuple, rest)) == canonical(tuple(r) for r in rejected if mended_seconds(r["payload"]) is None)
 
 
